@@ -6,12 +6,11 @@ unless a report says otherwise. Each distinct report counts once.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.geo import EARTH_RADIUS_KM, grid_cell, haversine_km
+from ..functions.geo import grid_cell
+from ..operators.spatial import near_pairs
 from . import sqltext as S
 from .base import distinct_present, feed_table, positioned, present, readable, seconds_between
 
@@ -132,61 +131,6 @@ SELECT floor(latitude * 10) / 10 AS cell_lat, floor(longitude * 10) / 10 AS cell
 FROM p WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2, 3
 """
 
-# Grid cells of 0.01 degree in each axis; longitude cells wrap at 180 degrees.
-_CELLS = 100
-_LON_CELLS = 360 * _CELLS
-
-
-def _lon_cell(lon):
-    return F.pmod(F.floor(lon * _CELLS), F.lit(_LON_CELLS))
-
-
-def near_pairs(left: DataFrame, right: DataFrame, max_km: float, max_seconds: float, time_bucket_seconds: int) -> DataFrame:
-    """Pairs of left and right rows within ``max_km`` and ``max_seconds`` of each other.
-
-    Both sides carry ``latitude``, ``longitude`` and ``timestamp``. Right rows
-    are keyed by (time bucket, lat cell, lon cell); each left row is copied to
-    every neighbouring key that can hold a match, then the pair is checked
-    exactly. The longitude reach follows from the haversine formula:
-    ``sin(dlon/2) <= sin(d/2R) / cos(lat_max)``, so it widens toward the poles
-    and covers every cell where it must. Every true pair is found exactly
-    once, and the number of copies depends only on the search radius, never
-    on how many rows share a key.
-    """
-    angle = max_km / EARTH_RADIUS_KM
-    lat_reach = math.ceil(math.degrees(angle) * _CELLS)
-    t_reach = math.ceil(max_seconds / time_bucket_seconds)
-    worst_lat = F.least(F.abs(F.col("l_latitude")) + F.lit(math.degrees(angle)), F.lit(90.0))
-    ratio = F.lit(math.sin(angle / 2)) / F.cos(F.radians(worst_lat))
-    lon_degrees = F.when(ratio >= 1, F.lit(360.0)).otherwise(F.degrees(2 * F.asin(ratio)))
-    lon_reach = F.ceil(lon_degrees * _CELLS)
-    base = _lon_cell(F.col("l_longitude"))
-    lon_cells = F.when(
-        lon_reach * 2 + 1 >= _LON_CELLS, F.sequence(F.lit(0), F.lit(_LON_CELLS - 1))
-    ).otherwise(F.transform(F.sequence(-lon_reach, lon_reach), lambda d: F.pmod(base + d, F.lit(_LON_CELLS))))
-    l = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns])
-    l = l.select("*", F.explode(F.sequence(F.lit(-t_reach), F.lit(t_reach))).alias("_dt"))
-    l = l.select("*", F.explode(F.sequence(F.lit(-lat_reach), F.lit(lat_reach))).alias("_dlat"))
-    l = l.select("*", F.explode(lon_cells).alias("_k_lon"))
-    l = l.select(
-        *[c for c in l.columns if c not in ("_dt", "_dlat")],
-        (F.floor(F.unix_micros("l_timestamp") / (time_bucket_seconds * 1_000_000)) + F.col("_dt")).alias("_k_t"),
-        (F.floor(F.col("l_latitude") * _CELLS) + F.col("_dlat")).alias("_k_lat"),
-    )
-    r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns]).select(
-        "*",
-        F.floor(F.unix_micros("r_timestamp") / (time_bucket_seconds * 1_000_000)).alias("_k_t"),
-        F.floor(F.col("r_latitude") * _CELLS).alias("_k_lat"),
-        _lon_cell(F.col("r_longitude")).alias("_k_lon"),
-    )
-    j = l.join(r, ["_k_t", "_k_lat", "_k_lon"]).drop("_k_t", "_k_lat", "_k_lon")
-    km = haversine_km(F.col("l_latitude"), F.col("l_longitude"), F.col("r_latitude"), F.col("r_longitude"))
-    secs = F.abs(seconds_between(F.col("r_timestamp"), F.col("l_timestamp")))
-    return j.withColumn("distance_km", km).withColumn("seconds_apart", secs).where(
-        (F.col("distance_km") <= max_km) & (F.col("seconds_apart") <= max_seconds)
-    )
-
-
 def incidents_near_vehicles(spark: SparkSession, folder: str, max_km: float = 1.0, max_seconds: float = 600.0) -> DataFrame:
     """Readings of other vehicles within 1 km and 10 minutes of each active incident report."""
     need = ("id", "vehicleId", "timestamp")
@@ -195,7 +139,7 @@ def incidents_near_vehicles(spark: SparkSession, folder: str, max_km: float = 1.
     reports = readable(positioned(reports)).select("id", "vehicleId", "incidentId", "timestamp", "latitude", "longitude")
     readings = readable(positioned(feed_table(spark, folder, "vehicle").dropDuplicates().where(present(*need))))
     readings = readings.select("id", "vehicleId", "timestamp", "latitude", "longitude")
-    pairs = near_pairs(reports, readings, max_km, max_seconds, int(max_seconds))
+    pairs = near_pairs(reports, readings, max_km, max_seconds=max_seconds)
     return pairs.where(F.col("l_vehicleId") != F.col("r_vehicleId")).select(
         F.col("l_id").alias("report_id"),
         F.col("l_incidentId").alias("incidentId"),
