@@ -6,8 +6,9 @@ its neighbours at the smallest vertex it knows. The graph shrinks into stars
 around each component's smallest vertex in a logarithmic number of rounds;
 the loop ends when a round changes no edge. Every step is a join or a
 partially aggregated group-by, so a vertex with very many edges is combined
-on each executor before its shuffle. Lineage is cut every few rounds with a
-reliable checkpoint in the session's checkpoint folder.
+on each executor before its shuffle. Each round's edges are written as a
+reliable checkpoint in the session's checkpoint folder, which cuts the
+lineage and keeps the convergence check from recomputing earlier rounds.
 """
 
 from __future__ import annotations
@@ -38,24 +39,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("src") != F.col("dst"))
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex, component``: each vertex of the edges labelled with the smallest vertex of its component.
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type; self-loops
     and repeats are allowed.
     """
     shared_root(edges.sparkSession)
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    rounds = 0
+    start = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    current = start
     while True:
-        nxt = _small_star(_large_star(current)).distinct()
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
+        nxt = _small_star(_large_star(current)).distinct().checkpoint()
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:
             break
-    vertices = _both_ways(edges).select(F.col("src").alias("vertex")).distinct()
+    vertices = _both_ways(start).select(F.col("src").alias("vertex")).distinct()
     labels = current.groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("component"))
     return vertices.join(labels, "vertex", "left").select("vertex", F.coalesce("component", "vertex").alias("component"))

@@ -42,18 +42,42 @@ def previous_row(
     first row of each key gets NULLs.
     """
     fields = list(dict.fromkeys(list(order) + list(values)))
-    rec = F.struct(*[F.col(c) for c in fields])
+    out = latest_before(df, keys, fields, bucket, {"_prev_row": (values, None)})
+    return out.select(*[F.col(c) for c in df.columns], *[F.col("_prev_row").getField(v).alias(f"{prefix}{v}") for v in values])
+
+
+def latest_before(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    lookbacks: dict[str, tuple[Sequence[str], Column | None]],
+    inclusive: bool = False,
+) -> DataFrame:
+    """Add one struct column per lookback: the latest earlier row of the same key that meets
+    the lookback's condition, with the ``order`` fields and the lookback's value fields.
+
+    ``lookbacks`` maps an output name to ``(values, condition)``; a ``None``
+    condition takes every row, so the result is simply the previous row. All
+    lookbacks share one window pass and one carry table. With ``inclusive``
+    the current row counts as well. The struct is NULL when no row qualifies.
+    """
     staged = df.withColumn(_B, bucket)
-    within = Window.partitionBy(*keys, _B).orderBy(*fields)
-    lagged = staged.withColumn("_prev_in", F.lag(rec).over(within))
-    last = staged.groupBy(*keys, _B).agg(F.max(rec).alias("_last"))
-    carry = last.select(
-        *keys, _B, F.lag("_last").over(Window.partitionBy(*keys).orderBy(_B)).alias("_prev_carry")
-    )
-    joined = lagged.join(carry, [*keys, _B], "left")
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_carry"))
+    records = {}
+    for name, (values, cond) in lookbacks.items():
+        fields = list(dict.fromkeys(list(order) + list(values)))
+        rec = F.struct(*[F.col(c) for c in fields])
+        records[name] = rec if cond is None else F.when(cond, rec)
+    frame_end = Window.currentRow if inclusive else -1
+    within = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
+    scanned = staged.select("*", *[F.max(rec).over(within).alias(f"_in_{n}") for n, rec in records.items()])
+    totals = staged.groupBy(*keys, _B).agg(*[F.max(rec).alias(f"_tot_{n}") for n, rec in records.items()])
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, _B, *[F.max(f"_tot_{n}").over(before).alias(f"_carry_{n}") for n in records])
+    joined = scanned.join(carry, [*keys, _B], "left")
     return joined.select(
-        *[F.col(c) for c in df.columns], *[prev.getField(v).alias(f"{prefix}{v}") for v in values]
+        *[F.col(c) for c in df.columns],
+        *[F.greatest(F.col(f"_carry_{n}"), F.col(f"_in_{n}")).alias(n) for n in records],
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..feeds import VEHICLE
 from ..functions import compass_point, counted, haversine_km
-from ..operators.sequence import hour_bucket, previous_row, running
+from ..operators.sequence import hour_bucket, latest_before, previous_row
 from ..operators.trips import ROUTE_COLUMNS, arrival_flag
 from . import sqltext as S
 from .base import distinct_present, feed_table, positioned, present, readable, routes_table, seconds_between
@@ -30,19 +30,22 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return positioned(distinct_present(feed_table(spark, folder, "vehicle"), "vehicleId", "timestamp"))
 
 
+def _with_legs(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """All rows, with ``leg_km`` on readable rows: the distance from the previous readable row
+    of the same keys (NULL for the first one, and on unreadable rows). One ordered pass."""
+    fix = present("latitude", "longitude")
+    out = latest_before(rows, keys, ORDER, hour_bucket(), {"_fix": (["latitude", "longitude"], fix)})
+    leg = haversine_km(F.col("_fix.latitude"), F.col("_fix.longitude"), F.col("latitude"), F.col("longitude"))
+    return out.withColumn("leg_km", F.when(fix, leg)).drop("_fix")
+
+
 def _legs(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Readable rows with ``leg_km``: distance from the previous readable row of the same keys."""
+    """Readable rows with the previous readable row's ``prev_latitude``, ``prev_longitude``,
+    ``prev_timestamp`` and the distance ``leg_km`` from it."""
     p = previous_row(readable(rows), keys, ORDER, hour_bucket(), ["latitude", "longitude", "timestamp"])
     return p.withColumn("leg_km", haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude")))
 
 
-def _with_legs(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """All rows; readable ones carry ``leg_km`` (NULL for the first of its keys), others NULL."""
-    legs = _legs(rows, keys).drop("prev_latitude", "prev_longitude", "prev_timestamp")
-    rest = rows.where(~present("latitude", "longitude")).withColumn("leg_km", F.lit(None).cast("double"))
-    return legs.unionByName(rest)
-
-
 def reporting_gaps(spark: SparkSession, folder: str, max_gap_seconds: float = 120.0) -> DataFrame:
     """Silences longer than ``max_gap_seconds`` between a vehicle's consecutive distinct timestamps."""
     r = feed_table(spark, folder, "vehicle").where(present("vehicleId", "timestamp")).select("vehicleId", "timestamp").distinct()
@@ -65,25 +68,23 @@ def speeding_episodes(spark: SparkSession, folder: str, limit: float = 35.0) ->
     """Maximal runs of consecutive readings above the speed limit, per vehicle.
 
     A reading at or below the limit, or with a NULL or NaN speed, ends a run.
-    Each run is keyed by its first reading, found as the running maximum of
-    run starts, then aggregated.
+    The readings of one run share the latest non-speeding reading before them,
+    so a single ordered pass labels every run, which is then aggregated.
     """
     r = distinct_present(feed_table(spark, folder, "vehicle"), "vehicleId", "timestamp")
-    r = r.withColumn("_fast", F.coalesce(counted("speed") > limit, F.lit(False)))
-    p = previous_row(r, ["vehicleId"], ORDER, hour_bucket(), ["_fast"])
-    start = F.col("_fast") & ~F.coalesce(F.col("prev__fast"), F.lit(False))
-    start_key = F.when(start, F.struct(*[F.col(c) for c in ORDER]))
-    e = running(p, ["vehicleId"], ORDER, hour_bucket(), start_key, "_episode", how="max")
+    fast = F.coalesce(counted("speed") > limit, F.lit(False))
+    r = r.withColumn("_fast", fast)
+    e = latest_before(r, ["vehicleId"], ORDER, hour_bucket(), {"_breaker": ([], ~F.col("_fast"))})
     return (
         e.where("_fast")
-        .groupBy("vehicleId", "_episode")
+        .groupBy("vehicleId", "_breaker")
         .agg(
             F.min("timestamp").alias("start_ts"),
             F.max("timestamp").alias("end_ts"),
             F.count(F.lit(1)).alias("readings"),
             F.max("speed").alias("max_speed"),
         )
-        .drop("_episode")
+        .drop("_breaker")
     )
 
 
@@ -99,14 +100,24 @@ FROM s WHERE fast GROUP BY vehicleId, ep
 
 
 def trip_sessions(spark: SparkSession, folder: str, gap_minutes: float = 10.0) -> DataFrame:
-    """Driving sessions split by silences longer than the gap, with readings and distance driven."""
+    """Driving sessions split by silences longer than the gap, with readings and distance driven.
+
+    Pass one finds each reading's previous reading and previous readable
+    position; pass two labels each reading with the latest session start at
+    or before it. A leg counts when its earlier position lies in the same
+    session, that is at or after the session's start.
+    """
     r = _readings(spark, folder)
-    p = previous_row(r, ["vehicleId"], ORDER, hour_bucket(), ["timestamp"])
-    start = F.col("prev_timestamp").isNull() | (seconds_between(F.col("timestamp"), F.col("prev_timestamp")) > gap_minutes * 60)
-    p = p.withColumn("_start", F.when(start, F.col("timestamp"))).drop("prev_timestamp")
-    s = running(p, ["vehicleId"], ORDER, hour_bucket(), F.col("_start"), "session_start", how="max").drop("_start")
-    legs = _with_legs(s, ["vehicleId", "session_start"])
-    return legs.groupBy("vehicleId", "session_start").agg(
+    fix = present("latitude", "longitude")
+    p = latest_before(r, ["vehicleId"], ORDER, hour_bucket(), {"_prev": ([], None), "_fix": (["latitude", "longitude"], fix)})
+    gap = seconds_between(F.col("timestamp"), F.col("_prev.timestamp"))
+    p = p.withColumn("_start", F.col("_prev").isNull() | (gap > gap_minutes * 60))
+    s = latest_before(p, ["vehicleId"], ORDER, hour_bucket(), {"_session": ([], F.col("_start"))}, inclusive=True)
+    s = s.withColumn("session_start", F.col("_session.timestamp"))
+    leg = haversine_km(F.col("_fix.latitude"), F.col("_fix.longitude"), F.col("latitude"), F.col("longitude"))
+    same = F.col("_fix.timestamp") >= F.col("session_start")
+    s = s.withColumn("leg_km", F.when(fix & same, leg))
+    return s.groupBy("vehicleId", "session_start").agg(
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("readings"),
         F.coalesce(F.sum("leg_km"), F.lit(0.0)).alias("distance_km"),
