@@ -94,7 +94,7 @@ def clean_readings(readings: DataFrame, rules: ReadingRules = ReadingRules()) ->
 def clean_vehicle_readings(spark: SparkSession, folder: str, rules: ReadingRules = ReadingRules()) -> DataFrame:
     """Write the analysis-ready vehicle table as Parquet and return it as written."""
     out = new_run_dir(spark, "clean-vehicle-readings")
-    clean_readings(feed_table(spark, folder, "vehicle"), rules).write.mode("overwrite").parquet(out)
+    clean_readings(feed_table(spark, folder, "vehicle"), rules).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -165,12 +165,13 @@ COMPACT_LANDED_FEED_SQL = f"SELECT * FROM ({V})"
 
 
 def partition_by_day(readings: DataFrame, target: str) -> None:
-    """Write the table partitioned by the UTC date of its event time, replacing earlier output.
+    """Write the table partitioned by the UTC date of its event time into the new folder ``target``.
 
     Rows without a time go to the NULL partition; implausible dates form
-    partitions of their own.
+    partitions of their own. A rerun writes a new folder and repoints readers
+    to it, so output is replaced rather than added to, and nothing is deleted.
     """
-    readings.withColumn("event_date", F.to_date("timestamp")).write.mode("overwrite").partitionBy("event_date").parquet(target)
+    readings.withColumn("event_date", F.to_date("timestamp")).write.mode("errorifexists").partitionBy("event_date").parquet(target)
 
 
 def partition_landed_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,12 @@ class ChangeTable:
     keys: tuple[str, ...]
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        """Land one micro-batch's updates once: a batch replayed after it committed is skipped,
+        and only this query's own unfinished attempt at the batch is replaced."""
+        target = f"{self.path}/batch={batch_id}"
+        if _exists(updates.sparkSession, f"{target}/_SUCCESS"):
+            return
+        updates.write.mode("overwrite").parquet(target)
 
     def start(self, updates: DataFrame, checkpoint: str, bounded: bool = True, name: str | None = None) -> StreamingQuery:
         writer = (
@@ -68,6 +73,12 @@ class ChangeTable:
         return latest.select(*self.keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).select(*schema.fieldNames())
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def run(query: StreamingQuery) -> None:
     """Wait for a bounded query and raise its failure, if any."""
     query.awaitTermination()

@@ -200,3 +200,17 @@ def test_live_tables_match_reference(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_matches_sql(live.vehicle_latest_position(spark, folder), duck(folder), live.VEHICLE_LATEST_POSITION_SQL)
     assert_matches_sql(live.merge_incident_status(spark, folder), duck(folder), live.MERGE_INCIDENT_STATUS_SQL)
+
+
+def test_registry_state_merges(spark):
+    from fleetlake.plans import observations as obs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    v = spark.read.parquet(os.path.join(folder, "vehicle_readings.parquet"))
+    g = spark.read.parquet(os.path.join(folder, "gps_readings.parquet"))
+    whole = obs.registry_view(obs.registry_state(v, g))
+    early = F.col("timestamp") < F.lit("2026-04-15").cast("timestamp")
+    old = obs.registry_state(v.where(early), g.where(early))
+    new = obs.registry_state(v.where(~early | F.col("timestamp").isNull()), g.where(~early | F.col("timestamp").isNull()))
+    merged = obs.registry_view(obs.merge_registry_state(old, new))
+    assert_same_rows(rows_of_spark(merged), rows_of_spark(whole))
