@@ -28,6 +28,24 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
+def _staged(df: DataFrame, bucket: Column | str) -> tuple[DataFrame, str]:
+    """The frame with its bucket column: an existing column named by ``bucket`` is used as it
+    is, so a frame already partitioned by (key, bucket) is scanned without another shuffle."""
+    if isinstance(bucket, str):
+        return df, bucket
+    return df.withColumn(_B, bucket), _B
+
+
+def layout(df: DataFrame, keys: Sequence[str], bucket: Column, name: str) -> DataFrame:
+    """Add the bucket column ``name`` and hash-partition by (keys, bucket) once.
+
+    Later de-duplication, ordered scans and their carry tables over the same
+    keys and bucket column need no further shuffle of the rows; one bucket of
+    one key is the largest unit of work, whatever share of rows a key holds.
+    """
+    return df.withColumn(name, bucket).repartition(*keys, name)
+
+
 def previous_row(
     df: DataFrame,
     keys: Sequence[str],
@@ -62,19 +80,19 @@ def latest_before(
     lookbacks share one window pass and one carry table. With ``inclusive``
     the current row counts as well. The struct is NULL when no row qualifies.
     """
-    staged = df.withColumn(_B, bucket)
+    staged, b = _staged(df, bucket)
     records = {}
     for name, (values, cond) in lookbacks.items():
         fields = list(dict.fromkeys(list(order) + list(values)))
         rec = F.struct(*[F.col(c) for c in fields])
         records[name] = rec if cond is None else F.when(cond, rec)
     frame_end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
+    within = Window.partitionBy(*keys, b).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
     scanned = staged.select("*", *[F.max(rec).over(within).alias(f"_in_{n}") for n, rec in records.items()])
-    totals = staged.groupBy(*keys, _B).agg(*[F.max(rec).alias(f"_tot_{n}") for n, rec in records.items()])
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, _B, *[F.max(f"_tot_{n}").over(before).alias(f"_carry_{n}") for n in records])
-    joined = scanned.join(carry, [*keys, _B], "left")
+    totals = staged.groupBy(*keys, b).agg(*[F.max(rec).alias(f"_tot_{n}") for n, rec in records.items()])
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, b, *[F.max(f"_tot_{n}").over(before).alias(f"_carry_{n}") for n in records])
+    joined = scanned.join(carry, [*keys, b], "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[F.greatest(F.col(f"_carry_{n}"), F.col(f"_in_{n}")).alias(n) for n in records],
@@ -97,14 +115,15 @@ def running(
     rows strictly before it; NULL for the first row).
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    staged = df.withColumn(_B, bucket).withColumn("_scan_value", value)
+    staged, b = _staged(df, bucket)
+    staged = staged.withColumn("_scan_value", value)
     frame_end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
+    within = Window.partitionBy(*keys, b).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
     scanned = staged.withColumn("_in", agg("_scan_value").over(within))
-    totals = staged.groupBy(*keys, _B).agg(agg("_scan_value").alias("_total"))
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, _B, agg("_total").over(before).alias("_carry"))
-    joined = scanned.join(carry, [*keys, _B], "left")
+    totals = staged.groupBy(*keys, b).agg(agg("_scan_value").alias("_total"))
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, b, agg("_total").over(before).alias("_carry"))
+    joined = scanned.join(carry, [*keys, b], "left")
     if how == "sum":
         result = F.when(
             F.col("_in").isNull() & F.col("_carry").isNull(), F.lit(None)

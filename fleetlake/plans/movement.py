@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..feeds import VEHICLE
 from ..functions import compass_point, counted, haversine_km
-from ..operators.sequence import hour_bucket, latest_before, previous_row
+from ..operators.sequence import hour_bucket, latest_before, layout, previous_row
 from ..operators.trips import ROUTE_COLUMNS, arrival_flag
 from . import sqltext as S
 from .base import distinct_present, feed_table, positioned, present, readable, routes_table, seconds_between
@@ -25,16 +25,26 @@ ORDER = VEHICLE.columns[2:3] + VEHICLE.columns[0:1] + VEHICLE.columns[3:]
 SQL_ORDER = "timestamp, id NULLS FIRST, location NULLS FIRST, speed NULLS FIRST, direction NULLS FIRST, make NULLS FIRST, model NULLS FIRST, year NULLS FIRST, fuel_type NULLS FIRST"
 
 
+HOUR = "_hour"
+
+
+def _by_vehicle_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct vehicle readings with a vehicleId and timestamp, laid out once by
+    (vehicle, event hour); every later step of a report reuses that partitioning."""
+    r = feed_table(spark, folder, "vehicle").where(present("vehicleId", "timestamp"))
+    return layout(r, ["vehicleId"], hour_bucket(), HOUR).dropDuplicates()
+
+
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct vehicle readings with a vehicleId and timestamp, with typed coordinates."""
-    return positioned(distinct_present(feed_table(spark, folder, "vehicle"), "vehicleId", "timestamp"))
+    """Distinct vehicle readings with typed coordinates, laid out by (vehicle, event hour)."""
+    return positioned(_by_vehicle_hour(spark, folder))
 
 
 def _with_legs(rows: DataFrame, keys: list[str]) -> DataFrame:
     """All rows, with ``leg_km`` on readable rows: the distance from the previous readable row
     of the same keys (NULL for the first one, and on unreadable rows). One ordered pass."""
     fix = present("latitude", "longitude")
-    out = latest_before(rows, keys, ORDER, hour_bucket(), {"_fix": (["latitude", "longitude"], fix)})
+    out = latest_before(rows, keys, ORDER, HOUR, {"_fix": (["latitude", "longitude"], fix)})
     leg = haversine_km(F.col("_fix.latitude"), F.col("_fix.longitude"), F.col("latitude"), F.col("longitude"))
     return out.withColumn("leg_km", F.when(fix, leg)).drop("_fix")
 
@@ -42,14 +52,15 @@ def _with_legs(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _legs(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Readable rows with the previous readable row's ``prev_latitude``, ``prev_longitude``,
     ``prev_timestamp`` and the distance ``leg_km`` from it."""
-    p = previous_row(readable(rows), keys, ORDER, hour_bucket(), ["latitude", "longitude", "timestamp"])
+    p = previous_row(readable(rows), keys, ORDER, HOUR, ["latitude", "longitude", "timestamp"])
     return p.withColumn("leg_km", haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude")))
 
 
 def reporting_gaps(spark: SparkSession, folder: str, max_gap_seconds: float = 120.0) -> DataFrame:
     """Silences longer than ``max_gap_seconds`` between a vehicle's consecutive distinct timestamps."""
-    r = feed_table(spark, folder, "vehicle").where(present("vehicleId", "timestamp")).select("vehicleId", "timestamp").distinct()
-    p = previous_row(r, ["vehicleId"], ["timestamp"], hour_bucket(), ["timestamp"])
+    r = feed_table(spark, folder, "vehicle").where(present("vehicleId", "timestamp")).select("vehicleId", "timestamp")
+    r = layout(r, ["vehicleId"], hour_bucket(), HOUR).dropDuplicates()
+    p = previous_row(r, ["vehicleId"], ["timestamp"], HOUR, ["timestamp"])
     gap = seconds_between(F.col("timestamp"), F.col("prev_timestamp"))
     return p.where(gap > max_gap_seconds).select(
         "vehicleId", F.col("prev_timestamp").alias("gap_start"), F.col("timestamp").alias("gap_end"), gap.alias("gap_seconds")
@@ -71,10 +82,10 @@ def speeding_episodes(spark: SparkSession, folder: str, limit: float = 35.0) ->
     The readings of one run share the latest non-speeding reading before them,
     so a single ordered pass labels every run, which is then aggregated.
     """
-    r = distinct_present(feed_table(spark, folder, "vehicle"), "vehicleId", "timestamp")
+    r = _by_vehicle_hour(spark, folder)
     fast = F.coalesce(counted("speed") > limit, F.lit(False))
     r = r.withColumn("_fast", fast)
-    e = latest_before(r, ["vehicleId"], ORDER, hour_bucket(), {"_breaker": ([], ~F.col("_fast"))})
+    e = latest_before(r, ["vehicleId"], ORDER, HOUR, {"_breaker": ([], ~F.col("_fast"))})
     return (
         e.where("_fast")
         .groupBy("vehicleId", "_breaker")
@@ -109,10 +120,10 @@ def trip_sessions(spark: SparkSession, folder: str, gap_minutes: float = 10.0) -
     """
     r = _readings(spark, folder)
     fix = present("latitude", "longitude")
-    p = latest_before(r, ["vehicleId"], ORDER, hour_bucket(), {"_prev": ([], None), "_fix": (["latitude", "longitude"], fix)})
+    p = latest_before(r, ["vehicleId"], ORDER, HOUR, {"_prev": ([], None), "_fix": (["latitude", "longitude"], fix)})
     gap = seconds_between(F.col("timestamp"), F.col("_prev.timestamp"))
     p = p.withColumn("_start", F.col("_prev").isNull() | (gap > gap_minutes * 60))
-    s = latest_before(p, ["vehicleId"], ORDER, hour_bucket(), {"_session": ([], F.col("_start"))}, inclusive=True)
+    s = latest_before(p, ["vehicleId"], ORDER, HOUR, {"_session": ([], F.col("_start"))}, inclusive=True)
     s = s.withColumn("session_start", F.col("_session.timestamp"))
     leg = haversine_km(F.col("_fix.latitude"), F.col("_fix.longitude"), F.col("latitude"), F.col("longitude"))
     same = F.col("_fix.timestamp") >= F.col("session_start")
