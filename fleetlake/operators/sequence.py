@@ -103,34 +103,39 @@ def running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
-    value: Column,
-    name: str,
+    bucket: Column | str,
+    values: dict[str, Column],
     how: str = "sum",
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``name``: the running ``sum`` or ``max`` of ``value`` per key along ``order``.
+    """Add one column per entry of ``values``: its running ``sum`` or ``max`` per key along ``order``.
 
-    With ``inclusive=False`` the current row is left out (the aggregate of the
-    rows strictly before it; NULL for the first row).
+    All values share one window pass and one carry table. With
+    ``inclusive=False`` the current row is left out (the aggregate of the rows
+    strictly before it; NULL for the first row).
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     staged, b = _staged(df, bucket)
-    staged = staged.withColumn("_scan_value", value)
+    names = list(values)
+    staged = staged.select("*", *[values[n].alias(f"_v_{n}") for n in names])
     frame_end = Window.currentRow if inclusive else -1
     within = Window.partitionBy(*keys, b).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
-    scanned = staged.withColumn("_in", agg("_scan_value").over(within))
-    totals = staged.groupBy(*keys, b).agg(agg("_scan_value").alias("_total"))
+    scanned = staged.select("*", *[agg(f"_v_{n}").over(within).alias(f"_in_{n}") for n in names])
+    totals = staged.groupBy(*keys, b).agg(*[agg(f"_v_{n}").alias(f"_tot_{n}") for n in names])
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, b, agg("_total").over(before).alias("_carry"))
+    carry = totals.select(*keys, b, *[agg(f"_tot_{n}").over(before).alias(f"_carry_{n}") for n in names])
     joined = scanned.join(carry, [*keys, b], "left")
-    if how == "sum":
-        result = F.when(
-            F.col("_in").isNull() & F.col("_carry").isNull(), F.lit(None)
-        ).otherwise(F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0)))
-    else:
-        result = F.greatest(F.col("_carry"), F.col("_in"))
-    return joined.select(*[F.col(c) for c in df.columns], result.alias(name))
+    out = []
+    for n in names:
+        inside, carried = F.col(f"_in_{n}"), F.col(f"_carry_{n}")
+        if how == "sum":
+            total = F.when(inside.isNull() & carried.isNull(), F.lit(None)).otherwise(
+                F.coalesce(carried, F.lit(0)) + F.coalesce(inside, F.lit(0))
+            )
+        else:
+            total = F.greatest(carried, inside)
+        out.append(total.alias(n))
+    return joined.select(*[F.col(c) for c in df.columns], *out)
 
 
 def hour_bucket(ts: str = "timestamp") -> Column:

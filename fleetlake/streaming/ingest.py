@@ -41,10 +41,11 @@ class SinkInUseError(RuntimeError):
 
 
 def read_feed(spark: SparkSession, source: Source, key: str | Feed, topic: str | None = None, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """The decoded, watermarked stream of one feed's topic."""
+    """The decoded, watermarked stream of one feed's topic, aliased by the feed's name
+    (``vehicle``, ``gps``, ``traffic``, ``weather``, ``emergency``) for joins."""
     f = feed(key)
     messages = read_messages(spark, source, [topic or f.topic], stream=True)
-    return decode(messages, f).withWatermark("timestamp", delay)
+    return decode(messages, f).withWatermark("timestamp", delay).alias(f.name)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
