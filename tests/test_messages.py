@@ -213,3 +213,25 @@ def test_encoded_nan_is_bare_token(spark):
     assert '"location":null' in value
     assert '"timestamp":"2026-04-02T08:00:00.000005"' in value
     assert math.isnan(json.loads(value)["speed"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_latency(spark, scale):
+    groups = {}
+    for t, _, _, ts, _, v in raw_messages(scale):
+        if t in TOPICS:
+            et = decode_python(t, v)[2]
+            if et is not None:
+                groups.setdefault((t, ts.replace(minute=0, second=0, microsecond=0)), []).append((ts - et).total_seconds())
+    got = {(r.topic, r.hour): r for r in messages.feed_latency_hourly(spark, folder(scale)).collect()}
+    assert set(got) == set(groups)
+    for key, delays in groups.items():
+        r = got[key]
+        assert r.messages == len(delays)
+        assert math.isclose(r.avg_delay_seconds, sum(delays) / len(delays), rel_tol=1e-9, abs_tol=1e-6)
+        assert math.isclose(r.max_delay_seconds, max(delays), rel_tol=1e-12)
+        assert r.over_watermark == sum(1 for d in delays if d > 120)
+        ordered = sorted(delays)
+        for q, v in ((0.5, r.p50_delay_seconds), (0.95, r.p95_delay_seconds)):
+            ranks = [i + 1 for i, x in enumerate(ordered) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * len(ordered))) for k in ranks) <= max(1, 0.01 * len(ordered))
