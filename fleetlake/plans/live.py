@@ -82,7 +82,7 @@ def stream_incident_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_stream_within_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """The vehicle topic landed with re-sent records dropped by id within the watermark delay."""
-    readings = decode(topic_stream(spark, folder, ["vehicle_data"]), "vehicle")
+    readings = decode(topic_stream(spark, folder, ["vehicle_data"]), "vehicle", keep=("partition", "offset"))
     return _run_append(spark, st.dedupe_within_watermark(readings), "deduped-vehicle")
 
 

@@ -208,8 +208,17 @@ def incident_alerts(messages: DataFrame) -> DataFrame:
 
 
 def dedupe_within_watermark(readings: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Drop re-sent records by id, remembering each id only as long as the watermark allows."""
-    return readings.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["id"])
+    """Drop re-sent records by id, remembering each id only as long as the watermark allows.
+
+    ``readings`` are decoded records that keep their message ``partition`` and
+    ``offset``. A record without an id is keyed by its own message position,
+    so undecodable records are never taken for copies of each other. Output:
+    the feed's columns.
+    """
+    key = F.coalesce(F.col("id"), F.concat(F.lit("#"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string")))
+    cols = [c for c in readings.columns if c not in ("partition", "offset")]
+    deduped = readings.withColumn("_key", key).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["_key"])
+    return deduped.select(*cols)
 
 
 # Vehicle and weather streams joined -------------------------------------------------------

@@ -214,3 +214,22 @@ def test_registry_state_merges(spark):
     new = obs.registry_state(v.where(~early | F.col("timestamp").isNull()), g.where(~early | F.col("timestamp").isNull()))
     merged = obs.registry_view(obs.merge_registry_state(old, new))
     assert_same_rows(rows_of_spark(merged), rows_of_spark(whole))
+
+
+def test_dedupe_within_watermark_keeps_undecodable_rows(spark):
+    from fleetlake.operators.decode import decode
+
+    root = scratch()
+    log = f"{root}/log"
+    deliver(spark, log, [
+        message("vehicle_data", 0, vehicle_value("a", 0)),
+        message("vehicle_data", 1, vehicle_value("a", 0)),
+        message("vehicle_data", 2, "not json"),
+        message("vehicle_data", 3, "not json"),
+        message("vehicle_data", 4, vehicle_value("b", 1)),
+    ])
+    stream = decode(spark.readStream.schema(MESSAGE_SCHEMA).parquet(log), "vehicle", keep=("partition", "offset"))
+    st.run(st.append_to(st.dedupe_within_watermark(stream), f"{root}/out", f"{root}/ck"))
+    out = spark.read.schema(VEHICLE.schema).parquet(f"{root}/out")
+    assert out.columns == VEHICLE.columns
+    assert sorted((r.id or "NULL") for r in out.collect()) == ["NULL", "NULL", "a", "b"]
