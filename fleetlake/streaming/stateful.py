@@ -35,17 +35,29 @@ WATERMARK_DELAY = "2 minutes"
 class ChangeTable:
     """A table kept current from a stream of per-key updates.
 
-    Updates of micro-batch ``n`` are stored under ``<path>/batch=<n>``; the
-    current table is, per key, the row of the highest batch.
+    Updates of micro-batch ``n`` are stored under ``<path>/updates/batch=<n>``.
+    :meth:`compact` writes the current table as a snapshot under
+    ``<path>/snapshots/upto=<n>``; readers then take the newest snapshot and
+    only the updates of later batches (pruned by the ``batch`` partition), so
+    reading cost stays bounded however long the stream runs. The current table
+    is, per key, the row of the highest batch.
     """
 
     path: str
     keys: tuple[str, ...]
 
+    @property
+    def updates(self) -> str:
+        return f"{self.path}/updates"
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}/snapshots"
+
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Land one micro-batch's updates once: a batch replayed after it committed is skipped,
         and only this query's own unfinished attempt at the batch is replaced."""
-        target = f"{self.path}/batch={batch_id}"
+        target = f"{self.updates}/batch={batch_id}"
         if _exists(updates.sparkSession, f"{target}/_SUCCESS"):
             return
         updates.write.mode("overwrite").parquet(target)
@@ -62,16 +74,66 @@ class ChangeTable:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
-    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The current table: per key, the columns of the newest batch holding it."""
+    def _committed(self, spark: SparkSession, folder: str, prefix: str) -> list[int]:
+        return sorted(
+            int(name[len(prefix):])
+            for name in _list(spark, folder)
+            if name.startswith(prefix) and _exists(spark, f"{folder}/{name}/_SUCCESS")
+        )
+
+    def _changes(self, spark: SparkSession, schema: T.StructType, upto: int | None = None) -> DataFrame | None:
+        """The newest snapshot (at or before ``upto``) and the updates of later batches."""
         full = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
-        changes = spark.read.schema(full).parquet(self.path)
+        snaps = [n for n in self._committed(spark, self.snapshots, "upto=") if upto is None or n <= upto]
+        parts = []
+        if snaps:
+            base = spark.read.schema(schema).parquet(f"{self.snapshots}/upto={snaps[-1]}")
+            parts.append(base.withColumn("batch", F.lit(snaps[-1]).cast("long")))
+        if _exists(spark, self.updates):
+            changes = spark.read.schema(full).parquet(self.updates)
+            if snaps:
+                changes = changes.where(F.col("batch") > snaps[-1])
+            if upto is not None:
+                changes = changes.where(F.col("batch") <= upto)
+            parts.append(changes)
+        if not parts:
+            return None
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def _collapse(self, changes: DataFrame, schema: T.StructType) -> DataFrame:
         values = [c for c in schema.fieldNames() if c not in self.keys]
         latest = changes.groupBy(*self.keys).agg(
             F.max(F.struct(F.col("batch"), *[F.col(c) for c in values])).alias("_latest")
         )
         return latest.select(*self.keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).select(*schema.fieldNames())
 
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The current table: per key, the columns of the newest batch holding it."""
+        changes = self._changes(spark, schema)
+        if changes is None:
+            return spark.createDataFrame([], schema)
+        return self._collapse(changes, schema)
+
+    def compact(self, spark: SparkSession, schema: T.StructType) -> int | None:
+        """Snapshot the current table up to the last committed batch; returns that batch id."""
+        batches = self._committed(spark, self.updates, "batch=")
+        if not batches:
+            return None
+        upto = batches[-1]
+        target = f"{self.snapshots}/upto={upto}"
+        if not _exists(spark, f"{target}/_SUCCESS"):
+            self._collapse(self._changes(spark, schema, upto), schema).write.mode("overwrite").parquet(target)
+        return upto
+
+
+def _list(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm

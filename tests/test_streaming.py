@@ -169,7 +169,7 @@ def test_incident_merge_does_not_depend_on_batches(spark):
 
     expected = latest_state(reports.dropDuplicates().where(F.col("incidentId").isNotNull()))
     assert_same_rows(rows_of_spark(merged), rows_of_spark(expected))
-    assert len(os.listdir(f"{root}/table")) >= 2
+    assert len(os.listdir(f"{root}/table/updates")) >= 2
 
 
 @pytest.mark.parametrize("key", ["vehicle", "gps", "traffic", "weather", "emergency"])
@@ -233,3 +233,22 @@ def test_dedupe_within_watermark_keeps_undecodable_rows(spark):
     out = spark.read.schema(VEHICLE.schema).parquet(f"{root}/out")
     assert out.columns == VEHICLE.columns
     assert sorted((r.id or "NULL") for r in out.collect()) == ["NULL", "NULL", "a", "b"]
+
+
+def test_change_table_snapshots(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    reports = spark.read.parquet(os.path.join(folder, "incident_reports.parquet")).select(*EMERGENCY.columns)
+    root = scratch()
+    parts = reports.randomSplit([1.0, 1.0, 1.0], seed=3)
+    table = st.ChangeTable(f"{root}/table", ("incidentId",))
+    for i, part in enumerate(parts):
+        part.repartition(2).write.parquet(f"{root}/in/part{i}")
+        stream = spark.readStream.schema(EMERGENCY.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        st.run(table.start(st.incident_state_updates(stream), f"{root}/ck"))
+        if i == 1:
+            assert table.compact(spark, st.INCIDENT_STATE_SCHEMA) is not None
+    from fleetlake.plans.incidents import latest_state
+
+    expected = latest_state(reports.dropDuplicates().where(F.col("incidentId").isNotNull()))
+    assert_same_rows(rows_of_spark(table.read(spark, st.INCIDENT_STATE_SCHEMA)), rows_of_spark(expected))
+    assert os.listdir(f"{root}/table/snapshots")
