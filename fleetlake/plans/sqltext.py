@@ -1,6 +1,6 @@
-"""SQL text pieces for the DuckDB reference queries that state what each job returns.
+"""SQL text pieces for the DuckDB queries that state what each job returns.
 
-The reference queries run over the same tables registered as views under
+The DuckDB queries run over the same tables registered as views under
 their names. Times are compared as UTC wall-clock values.
 """
 

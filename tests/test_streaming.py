@@ -194,7 +194,7 @@ def test_all_feeds_summary(spark):
         assert row.rows == counts[topic]
 
 
-def test_live_tables_match_reference(spark):
+def test_live_tables_match_duckdb(spark):
     from support import assert_matches_sql, duck
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
