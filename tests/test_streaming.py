@@ -252,3 +252,15 @@ def test_change_table_snapshots(spark):
     expected = latest_state(reports.dropDuplicates().where(F.col("incidentId").isNotNull()))
     assert_same_rows(rows_of_spark(table.read(spark, st.INCIDENT_STATE_SCHEMA)), rows_of_spark(expected))
     assert os.listdir(f"{root}/table/snapshots")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_cut_equals_table_cut_up_to_watermark(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    streamed = live.until_arrival_stream(spark, folder)
+    readings = spark.read.parquet(os.path.join(folder, "vehicle_readings.parquet")).select(*VEHICLE.columns)
+    routes = spark.read.parquet(os.path.join(folder, "routes.parquet"))
+    last = readings.where(F.col("vehicleId").isNotNull()).agg(F.max("timestamp")).first()[0]
+    watermark = last - dt.timedelta(minutes=2)
+    expected = trips.until_arrival(readings, routes).where(F.col("timestamp") <= F.lit(watermark))
+    assert_same_rows(rows_of_spark(streamed), rows_of_spark(expected))
