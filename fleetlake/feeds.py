@@ -120,6 +120,19 @@ def feed(key: str | Feed) -> Feed:
     raise KeyError(f"unknown feed {key!r}")
 
 
+def _all_fields() -> T.StructType:
+    fields: dict[str, T.StructField] = {}
+    for f in FEEDS:
+        for field in f.schema.fields:
+            if field.name in fields and fields[field.name].dataType != field.dataType:
+                raise TypeError(f"feeds disagree on the type of {field.name}")
+            fields.setdefault(field.name, field)
+    return T.StructType(list(fields.values()))
+
+
+# Every field of the five feeds, in first-seen order; each name has one type across feeds.
+ALL_FIELDS: T.StructType = _all_fields()
+
 # Broker envelope of one topic record, as a Kafka source delivers it.
 MESSAGE_SCHEMA = T.StructType(
     [

@@ -235,3 +235,22 @@ def test_feed_latency(spark, scale):
         for q, v in ((0.5, r.p50_delay_seconds), (0.95, r.p95_delay_seconds)):
             ranks = [i + 1 for i, x in enumerate(ordered) if x == v]
             assert ranks and min(abs(k - math.ceil(q * len(ordered))) for k in ranks) <= max(1, 0.01 * len(ordered))
+
+
+def test_quarantine_routes_every_message_once(spark):
+    import tempfile
+
+    from fleetlake.feeds import FEEDS
+    from fleetlake.operators.decode import decode
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="fleetlake-quarantine-") + "/run"
+    m = messages.messages_table(spark, folder("odd"))
+    bad = messages.quarantine(m, root)
+    landed = sum(messages.quarantined_feed(spark, root, f.name).count() for f in FEEDS)
+    assert bad.count() + landed == m.count()
+    for f in FEEDS:
+        good = rows_of_spark(messages.quarantined_feed(spark, root, f.name))
+        ok = m.join(bad.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
+        expected = rows_of_spark(decode(ok.where(F.col("topic") == f.topic), f))
+        assert_same_rows(good, expected)
