@@ -15,24 +15,28 @@ EARTH_RADIUS_KM = 6371.0
 COMPASS_POINTS = ["North", "North-East", "East", "South-East", "South", "South-West", "West", "North-West"]
 
 _NUMERIC_VARIANT = "^(DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT|DECIMAL).*"
+# Array text holding anything besides plain numbers: strings, literals, nesting.
+_NOT_ONLY_NUMBERS = r"^\s*\[.*[^0-9eE+\-.,\s\[\]]"
 
 
 def _element(location: Column, index: int) -> Column:
     """Element ``index`` of a JSON array held as text, as a double, NULL unless a number.
 
-    The fast path reads the text as ``array<double>``. An array that mixes
-    numbers with other JSON values fails that read as a whole, so only then is
-    the element's own JSON type checked through a VARIANT.
+    The text is read once as ``array<double>``; the element is taken from it
+    when present. Only when that gives NULL and the text holds something
+    besides plain numbers (a string, ``null``, ``true``, a nested value) is the
+    element's own JSON type checked through a VARIANT, so the common case costs
+    one parse per row.
     """
-    fast = F.from_json(location, "array<double>")
+    fast = F.get(F.from_json(location, "array<double>"), index)
     parsed = F.try_parse_json(location)
     element = F.try_variant_get(parsed, f"$[{index}]", "variant")
     is_number = F.schema_of_variant(element).rlike(_NUMERIC_VARIANT)
     slow = F.when(
-        F.schema_of_variant(parsed).startswith("ARRAY") & is_number,
+        location.rlike(_NOT_ONLY_NUMBERS) & F.schema_of_variant(parsed).startswith("ARRAY") & is_number,
         F.try_variant_get(parsed, f"$[{index}]", "double"),
     )
-    return F.when(fast.isNotNull(), F.get(fast, index)).otherwise(slow)
+    return F.coalesce(fast, slow)
 
 
 def latitude(location: Column | str = "location") -> Column:

@@ -28,16 +28,23 @@ SQL_ORDER = "timestamp, id NULLS FIRST, location NULLS FIRST, speed NULLS FIRST,
 HOUR = "_hour"
 
 
-def _by_vehicle_hour(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct vehicle readings with a vehicleId and timestamp, laid out once by
-    (vehicle, event hour); every later step of a report reuses that partitioning."""
-    r = feed_table(spark, folder, "vehicle").where(present("vehicleId", "timestamp"))
-    return layout(r, ["vehicleId"], hour_bucket(), HOUR).dropDuplicates()
+def _by_vehicle_hour(spark: SparkSession, folder: str, coordinates: bool = False) -> DataFrame:
+    """Distinct vehicle readings with a vehicleId and timestamp (and typed coordinates),
+    laid out once by (vehicle, event hour).
+
+    De-duplication and parsing happen before the layout shuffle, so every later
+    step of a report (ordered passes and their per-hour carry tables) reads
+    the same shuffle output instead of recomputing them.
+    """
+    r = distinct_present(feed_table(spark, folder, "vehicle"), "vehicleId", "timestamp")
+    if coordinates:
+        r = positioned(r)
+    return layout(r, ["vehicleId"], hour_bucket(), HOUR)
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct vehicle readings with typed coordinates, laid out by (vehicle, event hour)."""
-    return positioned(_by_vehicle_hour(spark, folder))
+    return _by_vehicle_hour(spark, folder, coordinates=True)
 
 
 def _with_legs(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -58,8 +65,8 @@ def _legs(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def reporting_gaps(spark: SparkSession, folder: str, max_gap_seconds: float = 120.0) -> DataFrame:
     """Silences longer than ``max_gap_seconds`` between a vehicle's consecutive distinct timestamps."""
-    r = feed_table(spark, folder, "vehicle").where(present("vehicleId", "timestamp")).select("vehicleId", "timestamp")
-    r = layout(r, ["vehicleId"], hour_bucket(), HOUR).dropDuplicates()
+    r = feed_table(spark, folder, "vehicle").where(present("vehicleId", "timestamp")).select("vehicleId", "timestamp").distinct()
+    r = layout(r, ["vehicleId"], hour_bucket(), HOUR)
     p = previous_row(r, ["vehicleId"], ["timestamp"], HOUR, ["timestamp"])
     gap = seconds_between(F.col("timestamp"), F.col("prev_timestamp"))
     return p.where(gap > max_gap_seconds).select(
