@@ -64,6 +64,7 @@ def test_decoding_rule(spark):
 
 
 def test_quarantine_reasons_on_made_up_messages(spark):
+    # Made-up message values, one per fault and one without fault.
     values = [None, "", "  ", "not json", "[1,2]", '"text"', '{"id":"a","vehicleId":"v"}',
               '{"id":"a","vehicleId":"v","timestamp":"2024-01-01T08:00:00","speed":"x"}',
               '{"id":"a","vehicleId":"v","timestamp":1704096000,"firmware":"2"}']

@@ -129,6 +129,7 @@ def test_a_failing_feed_stops_the_others(spark):
     ],
 )
 def test_cut_at_first_arrival(spark, positions, kept):
+    # Made-up route from (0, 0) to (2, -2) and made-up readings along it.
     routes = spark.createDataFrame([("FLT-0000000009", 0.0, 0.0, 2.0, -2.0, T0)], "vehicleId string, origin_lat double, origin_lon double, dest_lat double, dest_lon double, departure_ts timestamp")
     rows = [
         (f"r{i}", "FLT-0000000009", T0 + dt.timedelta(minutes=i), None if p is None else f"[{p[0]},{p[1]}]", 20.0, "North", "M", "X", 2020, "Petrol")
@@ -149,6 +150,7 @@ def test_cut_at_first_arrival(spark, positions, kept):
 
 
 def test_destination_south_east_of_origin(spark):
+    # Made-up route heading south-east and two made-up readings.
     routes = spark.createDataFrame([("V", 0.0, 0.0, -2.0, 2.0, T0)], "vehicleId string, origin_lat double, origin_lon double, dest_lat double, dest_lon double, departure_ts timestamp")
     rows = [("a", "V", T0, "[-1,1]", 1.0, None, None, None, None, None), ("b", "V", T0 + dt.timedelta(minutes=1), "[-2,2]", 1.0, None, None, None, None, None)]
     out = trips.until_arrival(spark.createDataFrame(rows, VEHICLE.schema), routes)
@@ -217,6 +219,7 @@ def test_registry_state_merges(spark):
 
 
 def test_dedupe_within_watermark_keeps_undecodable_rows(spark):
+    # Made-up messages: a re-sent record, two undecodable ones and another record.
     from fleetlake.operators.decode import decode
 
     root = scratch()
