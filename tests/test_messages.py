@@ -254,3 +254,45 @@ def test_quarantine_routes_every_message_once(spark):
         ok = m.join(bad.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
         expected = rows_of_spark(decode(ok.where(F.col("topic") == f.topic), f))
         assert_same_rows(good, expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_hourly_counts(spark, scale):
+    from fleetlake.plans import live
+
+    counts = {}
+    for t, _, _, _, _, v in raw_messages(scale):
+        if t not in TOPICS:
+            continue
+        _, vid, et, _, _ = decode_python(t, v)
+        if et is None:
+            continue
+        key = (t, et.replace(minute=0, second=0, microsecond=0))
+        n, nulls = counts.get(key, (0, 0))
+        counts[key] = (n + 1, nulls + (vid is None))
+    expected = [(t, h, n, nulls) for (t, h), (n, nulls) in counts.items()]
+    assert_same_rows(rows_of_spark(live.stream_hourly_feed_counts(spark, folder(scale))), expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_incident_alerts(spark, scale):
+    from fleetlake.plans import live
+
+    expected = []
+    for t, p, o, _, _, v in raw_messages(scale):
+        if t != "emergency_data" or v is None:
+            continue
+        i, vid, et, _, _ = decode_python(t, v)
+        try:
+            obj = json.loads(v.decode("utf-8"))
+        except (ValueError, UnicodeDecodeError):
+            continue
+        if not isinstance(obj, dict) or obj.get("status") != "Active" or obj.get("type") not in ("Accident", "Fire", "Medical"):
+            continue
+        loc = obj.get("location")
+        num = lambda x: float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
+        lat = num(loc[0]) if isinstance(loc, list) and len(loc) > 0 else None
+        lon = num(loc[1]) if isinstance(loc, list) and len(loc) > 1 else None
+        inc = obj.get("incidentId")
+        expected.append((p, o, i, vid, et, inc if inc is None or isinstance(inc, str) else json.dumps(inc), obj["type"], lat, lon))
+    assert_same_rows(rows_of_spark(live.stream_incident_alerts(spark, folder(scale))), expected)
