@@ -10,7 +10,7 @@ remaining columns, which makes the order total on distinct readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..feeds import VEHICLE
@@ -120,22 +120,45 @@ FROM s WHERE fast GROUP BY vehicleId, ep
 def trip_sessions(spark: SparkSession, folder: str, gap_minutes: float = 10.0) -> DataFrame:
     """Driving sessions split by silences longer than the gap, with readings and distance driven.
 
-    Pass one finds each reading's previous reading and previous readable
-    position; pass two labels each reading with the latest session start at
-    or before it. A leg counts when its earlier position lies in the same
-    session, that is at or after the session's start.
+    One ordered pass per (vehicle, hour) finds, for each reading, the previous
+    reading and the latest session start inside the hour, and the previous
+    readable position. A small table with one row per (vehicle, hour) then
+    decides whether each hour's first reading starts a session and which
+    session is still open when the hour begins; one join brings that back.
+    A leg counts when its earlier position lies in the same session, that is
+    at or after the session's start.
     """
+    gap = gap_minutes * 60
+    keys, order = ["vehicleId", HOUR], ORDER
     r = _readings(spark, folder)
     fix = present("latitude", "longitude")
-    p = latest_before(r, ["vehicleId"], ORDER, HOUR, {"_prev": ([], None), "_fix": (["latitude", "longitude"], fix)})
-    gap = seconds_between(F.col("timestamp"), F.col("_prev.timestamp"))
-    p = p.withColumn("_start", F.col("_prev").isNull() | (gap > gap_minutes * 60))
-    s = latest_before(p, ["vehicleId"], ORDER, HOUR, {"_session": ([], F.col("_start"))}, inclusive=True)
-    s = s.withColumn("session_start", F.col("_session.timestamp"))
+    fix_rec = F.when(fix, F.struct(*[F.col(c) for c in order], "latitude", "longitude"))
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = r.select("*", F.lag("timestamp").over(Window.partitionBy(*keys).orderBy(*order)).alias("_prev_in"), F.max(fix_rec).over(before).alias("_fix_in"))
+    inner_start = F.col("_prev_in").isNotNull() & (seconds_between(F.col("timestamp"), F.col("_prev_in")) > gap)
+    w = w.withColumn("_start_in", F.max(F.when(inner_start, F.col("timestamp"))).over(upto))
+    hours = w.groupBy(*keys).agg(
+        F.min("timestamp").alias("_first_ts"),
+        F.max("timestamp").alias("_last_ts"),
+        F.max("_start_in").alias("_inner_start"),
+        F.max(fix_rec).alias("_last_fix"),
+    )
+    by_hour = Window.partitionBy("vehicleId").orderBy(HOUR)
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("_last_ts").over(by_hour)
+    first_start = prev_last.isNull() | (seconds_between(F.col("_first_ts"), prev_last) > gap)
+    hours = hours.select("*", first_start.alias("_first_start"), F.max("_last_fix").over(earlier).alias("_fix_carry"))
+    hour_start = F.greatest(F.col("_inner_start"), F.when(F.col("_first_start"), F.col("_first_ts")))
+    hours = hours.select(
+        *keys, "_first_ts", "_first_start", "_fix_carry", F.max(hour_start).over(earlier).alias("_start_carry")
+    )
+    j = w.join(hours, keys, "left")
+    session_start = F.greatest(F.col("_start_in"), F.when(F.col("_first_start"), F.col("_first_ts")), F.col("_start_carry"))
+    j = j.withColumn("session_start", session_start).withColumn("_fix", F.coalesce(F.col("_fix_in"), F.col("_fix_carry")))
     leg = haversine_km(F.col("_fix.latitude"), F.col("_fix.longitude"), F.col("latitude"), F.col("longitude"))
-    same = F.col("_fix.timestamp") >= F.col("session_start")
-    s = s.withColumn("leg_km", F.when(fix & same, leg))
-    return s.groupBy("vehicleId", "session_start").agg(
+    j = j.withColumn("leg_km", F.when(fix & (F.col("_fix.timestamp") >= F.col("session_start")), leg))
+    return j.groupBy("vehicleId", "session_start").agg(
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("readings"),
         F.coalesce(F.sum("leg_km"), F.lit(0.0)).alias("distance_km"),
