@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..feeds import FEEDS, feed
+from ..feeds import FEEDS
 from ..functions.geo import latitude, longitude
 from ..session import prepare
 from ..sources.tables import load_feed, load_routes
@@ -70,7 +70,6 @@ __all__ = [
     "all_feeds",
     "all_null",
     "distinct_present",
-    "feed",
     "feed_table",
     "positioned",
     "present",
