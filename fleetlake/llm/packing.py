@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,11 @@ LONGEST_REMEMBERED = 64
 GROUP_PIECES = 16_384
 
 
+@lru_cache(2)
 def word_encoder(vocabulary: str) -> Callable[[list[list[bytes]]], list[bytes]]:
-    """Encodes texts given as lists of words; the ids come back as little-endian unsigned 32-bit.
+    """Encodes texts given as lists of words; a Python worker keeps one encoder from task to task.
+
+    The ids come back as little-endian unsigned 32-bit numbers.
 
     For tokenizers that drop white space and never join text across it, so that a
     text's ids are its words' ids in turn. Special strings inside a text get the

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import load
 from .exact_dedup import mark_copies
+from .language import identify, train
+from .main_text import extract_main_text
 from .packing import pack_documents
+from .pieces import round_trip
+from .pseudonyms import pseudonymise
+from .quality import judge
 from .simhash import near_duplicates
 from .texts import vocabulary_path
 from .token_counts import count_tokens
@@ -40,3 +45,39 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the token limit."""
     counts = count_tokens(load(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from the labels of four fifths of them."""
+    docs = load(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train(docs.where(~held_out))
+    row = F.struct("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out")).alias("row")
+    return identify(docs.select(row, "text"), model, "row").select("row.*", "lang_pred", "score", "languages")
+
+
+def fertility_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Base counts of every document and whether it reads like ordinary text."""
+    return judge(load(spark, folder, "documents"), vocabulary_path("piece_bpe_32k.model"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of every document in a SentencePiece vocabulary, decoded again to prove them."""
+    return round_trip(load(spark, folder, "documents"), vocabulary_path("piece_bpe_32k.model"))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's own key, ``spark.fleetlake.pseudonymKey``. Set it: the default is public."""
+    return spark.conf.get("spark.fleetlake.pseudonymKey", "public default")
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced."""
+    return pseudonymise(load(spark, folder, "documents"), pseudonym_key(spark))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = load(spark, folder, "pages")
+    found = extract_main_text(pages.select(F.struct("page_id", "url").alias("row"), "html"), "row", "html")
+    return found.select("row.*", "text", "n_chars")

@@ -44,7 +44,8 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, columns: dict[str, st
         compute = make()
         for batch in batches:
             found = compute(batch.column(1).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, k) for x, k in zip(found, kinds))], names)
+            made = [x if isinstance(x, pa.Array) else pa.array(x, k) for x, k in zip(found, kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *made], names)
 
     schema = StructType([docs.schema[id_col], *(StructField(c, _parse_datatype_string(t)) for c, t in columns.items())])
     return docs.select(F.col(id_col), F.col(text_col).cast("binary")).mapInArrow(run, schema)

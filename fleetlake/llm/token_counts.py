@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -53,6 +54,13 @@ def splitter(vocabulary: str) -> Callable[[str], tuple[list[str], int]]:
     return split
 
 
+@lru_cache(2)
+def worker_tools(vocabulary: bytes) -> tuple[Callable, Tokenizer, dict[str, int]]:
+    """A splitter, the tokenizer and a cache of lengths, which a Python worker keeps from task to task."""
+    text = vocabulary.decode()
+    return splitter(text), Tokenizer.from_str(text), {}
+
+
 def frequent_pre_tokens(docs: DataFrame, vocabulary_file: str, text_col: str = "text", most: int = TABLE_SIZE) -> DataFrame:
     """``pre_token, n``: the most frequent pre-tokens, counted over all texts.
 
@@ -91,8 +99,8 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
     table = spark.sparkContext.broadcast({p: len(e.ids) for p, e in zip(frequent, encoded)})
 
     def make() -> Callable:
-        text = vocabulary.value.decode()
-        split, tokenizer, cache = splitter(text), Tokenizer.from_str(text), dict(table.value)
+        split, tokenizer, cache = worker_tools(vocabulary.value)
+        cache.update(table.value)
 
         def count(texts: list) -> list:
             if len(cache) > REMEMBERED:
