@@ -17,6 +17,7 @@ from .packing import pack_documents
 from .pieces import round_trip
 from .pseudonyms import pseudonymise
 from .quality import judge
+from .repeated_spans import remove_repeats
 from .simhash import near_duplicates
 from .texts import vocabulary_path
 from .token_counts import count_tokens
@@ -30,6 +31,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return mark_copies(load(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the strings of 100 bytes that start earlier in the corpus."""
+    return remove_repeats(load(spark, folder, "documents"), length=100).drop("kept_text")
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its fingerprint and the smallest id among its near duplicates."""
     found = near_duplicates(load(spark, folder, "documents"), words=4, max_bits=4)
