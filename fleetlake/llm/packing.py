@@ -10,7 +10,10 @@ sequence in logarithmic time.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -21,12 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from .texts import map_texts, shared_file, written
+from .texts import forget_oldest, map_texts, shared_file, written
 
 #: Words whose token ids a Python worker remembers; it forgets all when full.
 REMEMBERED_WORDS = 500_000
 #: Longer words are encoded each time.
 LONGEST_REMEMBERED = 64
+#: How the tokenizer splits an ASCII word: contractions, letters, single digits, other marks.
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 #: Pieces in one randomised group, on average.
 GROUP_PIECES = 16_384
 
@@ -37,25 +42,39 @@ def word_encoder(vocabulary: str) -> Callable[[list[list[bytes]]], list[bytes]]:
 
     The ids come back as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that drop white space and never join text across it, so that a
-    text's ids are its words' ids in turn. Special strings inside a text get the
+    For tokenizers that lower-case, drop white space and split words as ``PARTS``
+    does, so that a text's ids are its words' ids in turn. Special strings inside a text get the
     ids that the tokenizer gives them.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     known: dict[bytes, bytes] = {}
+    known_parts: dict[str, bytes] = {}
+
+    def look_up(parts: set[str]) -> None:
+        new = list(parts.difference(known_parts))
+        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known_parts.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, found))
 
     def encode(texts: list[list[bytes]]) -> list[bytes]:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
+        forget_oldest(known, REMEMBERED_WORDS)
+        forget_oldest(known_parts, REMEMBERED_WORDS)
         new = list(set().union(*texts).difference(known))
-        found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        # Words share parts, such as the word itself before a comma, and lower-cased forms.
+        parts = []
+        for word in new:
+            text = word.decode("utf-8", "replace")
+            whole = not text.isascii() or any(s in text for s in special)
+            parts.append([text] if whole else PARTS.findall(text.lower()))
+        look_up(set().union(*parts))
+        known.update((w, b"".join(map(known_parts.__getitem__, p))) for w, p in zip(new, parts))
         ids = [b"".join(map(known.__getitem__, words)) for words in texts]
-        for w in new:
-            if len(w) > LONGEST_REMEMBERED:
-                del known[w]
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del known[word]
         return ids
 
     return encode

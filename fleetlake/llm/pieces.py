@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from .texts import BATCH_ROWS, map_texts, shared_file
+from .texts import BATCH_ROWS, forget_oldest, map_texts, shared_file
 
 SPACE = "\u2581"
 #: Words, and parts of words, whose ids a worker remembers; pairs of pieces of which it knows whether they merge.
-REMEMBERED, REMEMBERED_PAIRS = 300_000, 1 << 19
+REMEMBERED, REMEMBERED_PAIRS = 500_000, 1 << 19
 LONGEST_REMEMBERED = 64
 
 
@@ -126,16 +126,22 @@ class Pieces(Vocabulary):
 
     def _best_path(self, text: str) -> list[int]:
         """The ids of a text whose characters are all in the vocabulary."""
-        best, last, start = [0.0, *[-math.inf] * len(text)], [-1] * (len(text) + 1), [0] * (len(text) + 1)
-        merged, stays_apart = self.merged, self.stays_apart
-        for end, (size, i, score) in self.automaton.iter(text):
-            end += 1
-            at = end - size
-            total = best[at] + score
-            if merged and (last[end] >= 0 or at and not stays_apart(last[at], i)):
-                continue  # only one piece can end here, and it is found
-            if total > best[end]:
-                best[end], last[end], start[end] = total, i, at
+        end_of = len(text) + 1
+        last, start = [-1] * end_of, [0] * end_of
+        if self.merged:
+            # One piece at most can end at each place, so there is no score to compare.
+            stays_apart = self.stays_apart
+            for end, (size, i, _) in self.automaton.iter(text):
+                end += 1
+                if last[end] < 0 and (end == size or stays_apart(last[end - size], i)):
+                    last[end], start[end] = i, end - size
+        else:
+            best = [0.0, *[-math.inf] * len(text)]
+            for end, (size, i, score) in self.automaton.iter(text):
+                end += 1
+                total = best[end - size] + score
+                if total > best[end]:
+                    best[end], last[end], start[end] = total, i, end - size
         ids, at = [], len(text)
         while at:
             ids.append(last[at])
@@ -150,8 +156,7 @@ class Pieces(Vocabulary):
             ids = known.get(part)
             if ids is None:
                 ids = make(part)
-                if len(known) >= REMEMBERED:
-                    known.clear()
+                forget_oldest(known, REMEMBERED)
                 if len(part) <= LONGEST_REMEMBERED:
                     known[part] = ids
             found.append(ids)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
@@ -51,6 +52,13 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, columns: dict[str, st
     return docs.select(F.col(id_col), F.col(text_col).cast("binary")).mapInArrow(run, schema)
 
 
+def forget_oldest(known: dict, most: int) -> None:
+    """Drops the older half of a cache that holds more than ``most``; what is still in use comes back."""
+    if len(known) > most:
+        for key in list(islice(known, len(known) // 2)):
+            del known[key]
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows, written once as Parquet in the shared folder and read back.
 

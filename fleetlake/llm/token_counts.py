@@ -11,6 +11,7 @@ never shuffled, apart from each task's short list of frequent ones.
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .texts import BATCH_ROWS, map_texts, shared_file
+from .texts import BATCH_ROWS, forget_oldest, map_texts, shared_file
 
 #: The split pattern of byte-level tokenizers: contractions, letters, digits, other marks, white space.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -57,6 +58,7 @@ def splitter(vocabulary: str) -> Callable[[str], tuple[list[str], int]]:
 @lru_cache(2)
 def worker_tools(vocabulary: bytes) -> tuple[Callable, Tokenizer, dict[str, int]]:
     """A splitter, the tokenizer and a cache of lengths, which a Python worker keeps from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     text = vocabulary.decode()
     return splitter(text), Tokenizer.from_str(text), {}
 
@@ -104,7 +106,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
 
         def count(texts: list) -> list:
             if len(cache) > REMEMBERED:
-                cache.clear()
+                forget_oldest(cache, REMEMBERED)
                 cache.update(table.value)
             found = [split((t or b"").decode("utf-8", "replace")) for t in texts]
             new = list(set().union(*(parts for parts, _ in found)).difference(cache))
