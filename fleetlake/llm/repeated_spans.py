@@ -9,12 +9,14 @@ strings inside their first ``length`` bytes. Suffixes that start alike have the
 same anchor, and neighbouring suffixes mostly share theirs, so a shard holds short
 slices of text, each for a run of suffixes.
 
-1. All anchors are counted. A table of fixed size marks those that repeat; the
-   others, most of the corpus, can't hold a repeated string.
-2. Slices with a marked anchor are grouped by their bytes. Of equal slices, all but
-   the first go whole.
-3. The suffixes of the different slices of an anchor are sorted; of neighbours that
-   agree in ``length`` bytes, all but the earliest are marked.
+1. All anchors are counted. Two tables of fixed size mark those that repeat, and of
+   these the ones whose slices differ; anchors that don't repeat, most of the
+   corpus, can't hold a repeated string.
+2. Slices with a repeated anchor are grouped by a 128-bit hash. Of equal slices, all
+   but the first go whole. Inside a copied passage all slices are equal, so their
+   bytes are never sent anywhere.
+3. The suffixes of an anchor's different slices, at the edges of copied passages, are
+   sorted; of neighbours that agree in ``length`` bytes, all but the earliest are marked.
 4. Each document's marks are joined with its text and its bytes removed.
 """
 
@@ -33,7 +35,7 @@ from .texts import BATCH_ROWS, written
 
 #: Bytes of an anchor.
 ANCHOR = 32
-#: Bits of the table of repeated anchors, a fixed 32 MB; a bit set by chance only costs work.
+#: Places of each table of anchors, a fixed 32 MB; a bit set by chance only costs work.
 TABLE_BITS, SLICES = 28, 64
 #: Suffixes in one slice, and suffixes sorted together, at most.
 LONGEST_RUN, SORTED_AT_ONCE = 4096, 1 << 18
@@ -80,57 +82,76 @@ def slices(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """The table of repeated anchors, one bit for each value of an anchor's first ``TABLE_BITS`` bits."""
+    """Two rows of bits, one for each value of an anchor's first ``TABLE_BITS`` bits: repeated, and with different slices."""
+    size = 1 << TABLE_BITS - 6
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            found = []
+            found: list[tuple] = []
             for text in batch.column(0).to_pylist():
-                anchor, _, _, twice = slices(text or b"", length)
-                found += [anchor, anchor[twice]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["anchor"])
+                anchor, start, run, twice = slices(text or b"", length)
+                stop = start + run + length - 1
+                hashes = np.array([digest(text[a:b]) for a, b in zip(start.tolist(), stop.tolist())], np.uint64).view(np.int64)
+                # A slice that has its anchor twice may repeat itself, so it counts as two different ones.
+                found += [(anchor, hashes), (anchor[twice], ~hashes[twice])]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["anchor", "hash"])
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made: dict[int, np.ndarray] = {}
-        size = 1 << TABLE_BITS - 6
         for batch in batches:
-            at = batch.column(0).to_numpy()
+            at, varied = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             for part in np.unique(at // size):
-                table = made.setdefault(int(part), np.zeros(size, bool))
-                table[at[at // size == part] % size] = True
-        rows = [pa.array(list(made), pa.int64()), pa.array([np.packbits(t).tobytes() for t in made.values()], pa.binary())]
+                table = made.setdefault(int(part), np.zeros((2, size), bool))
+                here = at // size == part
+                table[0, at[here] % size] = True
+                table[1, at[here & varied] % size] = True
+        rows = [pa.array(list(made), pa.int64()), pa.array([np.packbits(t, axis=1).tobytes() for t in made.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(rows, ["part", "bits"])
 
-    place = F.shiftrightunsigned("anchor", 64 - TABLE_BITS)
-    repeated = docs.select("_text").mapInArrow(anchors, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    marked = repeated.select(place.alias("place")).withColumn("part", F.floor(F.col("place") / (1 << TABLE_BITS - 6)))
-    table = np.zeros((SLICES, (1 << TABLE_BITS - 6) // 8), np.uint8)
-    for row in marked.repartition(SLICES, "part").select("place").mapInArrow(bits, "part long, bits binary").collect():
-        table[row.part] |= np.frombuffer(row.bits, np.uint8)
-    return table.reshape(-1)
+    counted = docs.select("_text").mapInArrow(anchors, "anchor long, hash long").groupBy("anchor")
+    repeated = counted.agg(F.count(F.lit(1)).alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high")).where("n > 1")
+    marked = repeated.select(F.shiftrightunsigned("anchor", 64 - TABLE_BITS).alias("place"), (F.col("low") != F.col("high")).alias("varied"))
+    tables = np.zeros((2, SLICES, size // 8), np.uint8)
+    dealt = marked.repartition(SLICES, F.floor(F.col("place") / size))
+    for row in dealt.mapInArrow(bits, "part long, bits binary").toLocalIterator():
+        tables[:, row.part] |= np.frombuffer(row.bits, np.uint8).reshape(2, -1)
+    return tables.reshape(2, -1)
 
 
-def _marked_slices(docs: DataFrame, table: np.ndarray, length: int) -> DataFrame:
-    """``anchor, digest, slice, doc, tie, start, run`` of every slice whose anchor may repeat."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+def _marked_slices(docs: DataFrame, tables: np.ndarray, length: int) -> DataFrame:
+    """``digest, anchor, slice, doc, tie, start, run`` of every slice whose anchor may repeat.
+
+    ``anchor`` and ``slice`` are null where all slices of the anchor are equal.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tables)
+
+    def marked(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        place = anchor.view(np.uint64) >> np.uint64(64 - TABLE_BITS)
+        return (table[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, varied = shared.value
         for batch in batches:
             for doc, tie, text in zip(*(c.to_pylist() for c in batch.columns)):
                 anchor, start, size, _ = slices(text or b"", length)
-                place = anchor.view(np.uint64) >> np.uint64(64 - TABLE_BITS)
-                hit = np.flatnonzero(shared.value[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1)
-                if not len(hit):
+                hit = marked(repeated, anchor)
+                if not hit.any():
                     continue
-                start, size = start[hit], size[hit]
+                anchor, start, size = anchor[hit], start[hit], size[hit]
+                equal = ~marked(varied, anchor)
                 parts = [text[a : a + n + length - 1] for a, n in zip(start.tolist(), size.tolist())]
                 columns = [
-                    pa.array(anchor[hit]), pa.array([xxhash.xxh3_128_digest(p) for p in parts], pa.binary()), pa.array(parts, pa.binary()),
-                    pa.array(np.full(len(hit), doc, np.int64)), pa.array(np.full(len(hit), tie, np.int64)), pa.array(start), pa.array(size),
+                    pa.array([xxhash.xxh3_128_digest(p) for p in parts], pa.binary()),
+                    pa.array(anchor, mask=equal),
+                    pa.array(np.array(parts, object), pa.binary(), mask=equal),
+                    *(pa.array(np.full(len(parts), x, np.int64)) for x in (doc, tie)),
+                    pa.array(start),
+                    pa.array(size),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "digest", "slice", "doc", "tie", "start", "run"])
+                yield pa.RecordBatch.from_arrays(columns, ["digest", "anchor", "slice", "doc", "tie", "start", "run"])
 
-    kinds = "anchor long, digest binary, slice binary, doc long, tie long, start long, run long"
+    kinds = "digest binary, anchor long, slice binary, doc long, tie long, start long, run long"
     return docs.select("_doc", "_tie", "_text").mapInArrow(run, kinds)
 
 
@@ -225,7 +246,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     found = written(_marked_slices(keyed, _repeated_anchors(keyed, length), length), "slices")
     first = F.min(F.struct("doc", "tie", "start")).alias("first")
-    firsts = found.groupBy("anchor", "slice").agg(first).select("anchor", "slice", "first.*")
+    firsts = found.where("slice IS NOT NULL").groupBy("anchor", "slice").agg(first).select("anchor", "slice", "first.*")
     edges = firsts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length), "doc long, tie long, start long, stop long")
     places = found.groupBy("digest").agg(first)
     later = found.select("digest", "doc", "tie", "start", "run").join(places, "digest").where(F.struct("doc", "tie", "start") != F.col("first"))
