@@ -16,7 +16,7 @@ from .geo import (
     reached,
     with_coordinates,
 )
-from .text import VEHICLE_ID_PATTERN, md5_hex, normalised_vehicle_id, utf8_text, valid_vehicle_id
+from .text import VEHICLE_ID_PATTERN, md5_hex, one_json_value, utf8_text, valid_vehicle_id
 
 
 def counted(col: Column | str) -> Column:
@@ -38,7 +38,7 @@ __all__ = [
     "latitude",
     "longitude",
     "md5_hex",
-    "normalised_vehicle_id",
+    "one_json_value",
     "reached",
     "utf8_text",
     "valid_vehicle_id",

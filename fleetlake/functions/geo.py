@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import one_json_value
+
 EARTH_RADIUS_KM = 6371.0
 
 # Eight compass words, clockwise from north, each covering 45 degrees.
 COMPASS_POINTS = ["North", "North-East", "East", "South-East", "South", "South-West", "West", "North-West"]
 
 _NUMERIC_VARIANT = "^(DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT|DECIMAL).*"
+# Text that is one array without arrays inside, and nothing after it.
+_FLAT_ARRAY = r"^\s*\[[^\[\]]*\]\s*$"
 # Array text holding anything besides plain numbers: strings, literals, nesting.
 _NOT_ONLY_NUMBERS = r"^\s*\[.*[^0-9eE+\-.,\s\[\]]"
 
@@ -28,12 +32,13 @@ def _element(location: Column, index: int) -> Column:
     element's own JSON type checked through a VARIANT, so the common case costs
     one parse per row.
     """
-    fast = F.get(F.from_json(location, "array<double>"), index)
+    read = F.get(F.from_json(F.when(location.rlike(_FLAT_ARRAY), location), "array<double>"), index)
+    fast = F.nullif(read, F.lit(float("nan")))  # the text "NaN" is no number
     parsed = F.try_parse_json(location)
     element = F.try_variant_get(parsed, f"$[{index}]", "variant")
     is_number = F.schema_of_variant(element).rlike(_NUMERIC_VARIANT)
     slow = F.when(
-        location.rlike(_NOT_ONLY_NUMBERS) & F.schema_of_variant(parsed).startswith("ARRAY") & is_number,
+        location.rlike(_NOT_ONLY_NUMBERS) & one_json_value(location) & F.schema_of_variant(parsed).startswith("ARRAY") & is_number,
         F.try_variant_get(parsed, f"$[{index}]", "double"),
     )
     return F.coalesce(fast, slow)

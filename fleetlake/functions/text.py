@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Fleet vehicle ids: the prefix FLT- and ten ASCII digits.
-VEHICLE_ID_PATTERN = "^FLT-[0-9]{10}$"
+VEHICLE_ID_PATTERN = r"^FLT-[0-9]{10}\z"
 
 
 def utf8_text(col: Column | str) -> Column:
@@ -15,10 +15,15 @@ def utf8_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-def normalised_vehicle_id(col: Column | str = "vehicleId") -> Column:
-    """Vehicle id trimmed of surrounding white space and upper-cased."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(c))
+def one_json_value(text: Column) -> Column:
+    """True when the text is exactly one valid JSON value; a bare ``NaN`` counts as a number.
+
+    Spark's JSON functions read the first value of a text and ignore what
+    follows it. Inside an array, anything but one value is an error or a
+    second element.
+    """
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(whole) == 1, F.lit(False))
 
 
 def valid_vehicle_id(col: Column | str = "vehicleId", pattern: str = VEHICLE_ID_PATTERN) -> Column:

@@ -7,10 +7,12 @@ landing rule the ingestion needs:
   case-sensitive, unknown keys ignored;
 * a missing key or a wrongly typed value (quoted number, fractional or
   out-of-range integer, unparseable time) gives NULL in that column only;
-* integers are valid doubles and a bare ``NaN`` stays NaN;
-* a NULL, empty or non-object value gives an all-NULL row, never a lost one;
+* integers are valid doubles and a bare ``NaN`` stays NaN, but the text
+  ``"NaN"`` is text;
+* a NULL, empty or non-object value, and one with anything besides one JSON
+  value, gives an all-NULL row, never a lost one;
 * zoneless ISO time is read in the session zone (UTC), an offset is
-  converted, a JSON number is epoch seconds;
+  converted, a JSON number is epoch seconds, with a fraction if it has one;
 * string columns take any JSON value as compact JSON text, so ``location``
   keeps its array with doubles in JVM notation.
 
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..feeds import TOPICS, Feed, feed
-from ..functions.text import utf8_text
+from ..functions.text import one_json_value, utf8_text
 
 CORRUPT = "_corrupt_record"
 ENVELOPE = ("topic", "partition", "offset")
@@ -46,6 +48,29 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
 
 
+# What Spark's reader takes more freely than the landing rule: a time of day alone (it adds
+# today's date) and numbers written as text. Epoch seconds with a fraction it does not take.
+_TIME_OF_DAY = r'''("timestamp"\s*:\s*)"\s*[Tt]?\d{1,2}:[^"]*"'''
+_EPOCH_FRACTION = r'''("timestamp"\s*:\s*-?\d+)(\.\d+)(?=\s*[,}])'''
+
+
+def _strict(text: Column, f: Feed) -> Column:
+    """The record's text with values the reader would misread made plainly wrong; NULL unless one JSON value."""
+    doubles = "|".join(x.name for x in f.schema.fields if isinstance(x.dataType, T.DoubleType))
+    named = rf'''("(?:{doubles or "(?!)"})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'''
+    plain = F.regexp_replace(F.regexp_replace(text, _TIME_OF_DAY, '$1"no date"'), named, '$1"text"')
+    plain = F.regexp_replace(plain, _EPOCH_FRACTION, "$1")
+    rare = text.rlike(f"{_TIME_OF_DAY}|{_EPOCH_FRACTION}|{named}")
+    return F.when(one_json_value(text), F.when(rare, plain).otherwise(text))
+
+
+def _with_fraction(time: Column, text: Column) -> Column:
+    """Epoch seconds with the fraction that the reader was not given."""
+    digits = F.rpad(F.substring(F.regexp_extract(text, _EPOCH_FRACTION, 2), 2, 6), 6, "0").cast("long")
+    sign = F.when(F.regexp_extract(text, _EPOCH_FRACTION, 1).rlike("-[0-9]+$"), -1).otherwise(1)
+    return F.when(text.rlike(_EPOCH_FRACTION), F.timestamp_micros(F.unix_micros(time) + sign * digits)).otherwise(time)
+
+
 def decoded_struct(value: Column, f: Feed, flag: bool = False) -> Column:
     """The value parsed against the feed schema as one struct column.
 
@@ -53,7 +78,7 @@ def decoded_struct(value: Column, f: Feed, flag: bool = False) -> Column:
     record the reader had to repair or could not read.
     """
     schema = _with_corrupt(f.schema) if flag else f.schema
-    return F.from_json(value.cast("string"), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(_strict(value.cast("string"), f), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
 def decode(messages: DataFrame, key: str | Feed, keep: tuple[str, ...] | list[str] = (), flag: bool = False) -> DataFrame:
@@ -66,21 +91,26 @@ def decode(messages: DataFrame, key: str | Feed, keep: tuple[str, ...] | list[st
     """
     f = feed(key)
     parsed = messages.select(*keep, decoded_struct(F.col("value"), f, flag).alias("_d"), F.col("value").alias("_v"))
-    cols = [F.col(f"_d.{c}").alias(c) for c in f.columns]
+    text = F.col("_v").cast("string")
+    fields = {c: F.col(f"_d.{c}") for c in f.columns}
+    fields["timestamp"] = _with_fraction(fields["timestamp"], text)
+    cols = [c.alias(name) for name, c in fields.items()]
     if flag:
-        bare_null = F.trim(F.col("_v").cast("string")) == "null"
-        corrupt = F.col(f"_d.{CORRUPT}").isNotNull() & ~F.coalesce(bare_null, F.lit(False))
+        nothing = text.isNull() | text.rlike(r"^\s*(?:null)?\s*$")
+        corrupt = ~nothing & (F.col(f"_d.{CORRUPT}").isNotNull() | ~one_json_value(text))
         cols.append(corrupt.alias("corrupt"))
     return parsed.select(*keep, *cols)
 
 
 def event_time(value: Column) -> Column:
     """Only the event ``timestamp`` of a record, decoded by the same rule as whole rows."""
-    return F.from_json(value.cast("string"), "timestamp timestamp").getField("timestamp")
+    text = value.cast("string")
+    return _with_fraction(F.from_json(_strict(text, feed("gps")), "timestamp timestamp").getField("timestamp"), text)
 
 
 def decoded_vehicle_id(value: Column) -> Column:
-    return F.from_json(value.cast("string"), "vehicleId string").getField("vehicleId")
+    text = value.cast("string")
+    return F.from_json(F.when(one_json_value(text), text), "vehicleId string").getField("vehicleId")
 
 
 def _object_map(raw: Column) -> Column:
@@ -101,7 +131,7 @@ def quarantine_reason(messages: DataFrame, topics: tuple[str, ...] = TOPICS) ->
     """
     raw = F.col("value").cast("string")
     obj = _object_map(raw)
-    is_json = obj.isNotNull() | F.json_array_length(raw).isNotNull() | F.try_parse_json(raw).isNotNull()
+    is_json = one_json_value(raw)
     missing = F.lit(False)
     for k in ("id", "vehicleId", "timestamp"):
         missing = missing | F.try_element_at(obj, F.lit(k)).isNull()

@@ -19,8 +19,8 @@ from ..feeds import FEEDS, Feed, feed
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _location_array(text: Column) -> Column:
-    return F.from_json(text, "array<double>")
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+NUMBER_ARRAY = rf"^\s*\[\s*(?:{_NUMBER}(?:\s*,\s*{_NUMBER})*)?\s*\]\s*$"
 
 
 def json_value(f: Feed, fields: dict[str, Column] | None = None, location_is_array: bool = False) -> Column:
@@ -28,15 +28,19 @@ def json_value(f: Feed, fields: dict[str, Column] | None = None, location_is_arr
 
     ``fields`` maps a schema field to the column that holds it (default: the
     column of the same name). With ``location_is_array`` the location column is
-    already an array of doubles; otherwise it is JSON text, parsed here.
+    already an array of doubles; otherwise it is JSON text, which goes into the
+    object as it stands, so its numbers keep their notation.
     """
     fields = fields or {}
     parts = []
     doubles = []
+    location_text = None
     for field in f.schema.fields:
         c = fields.get(field.name, F.col(field.name))
         if field.name == "location":
-            c = c if location_is_array else _location_array(c)
+            if not location_is_array:
+                location_text = F.when(c.rlike(NUMBER_ARRAY), F.trim(c))
+                c = F.lit(None).cast("string")
         elif isinstance(field.dataType, T.DoubleType):
             doubles.append((field.name, c))
             c = F.when(~F.isnan(c), c)
@@ -45,6 +49,9 @@ def json_value(f: Feed, fields: dict[str, Column] | None = None, location_is_arr
     # to_json quotes NaN; write it as the bare token the readers accept.
     for name, c in doubles:
         text = F.when(F.isnan(c), F.replace(text, F.lit(f'"{name}":null'), F.lit(f'"{name}":NaN'))).otherwise(text)
+    if location_text is not None:
+        put = F.replace(text, F.lit('"location":null'), F.concat(F.lit('"location":'), location_text))
+        text = F.coalesce(put, text)
     return text.cast("binary")
 
 

@@ -5,13 +5,16 @@ the default trigger; the checkpoint makes every run resume where the last one st
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..feeds import TOPICS, Feed, feed
 from ..operators.decode import decode
 from ..session import new_run_dir, prepare
 from ..sources.messages import read_messages, table_source
-from ..sources.tables import load_routes
+from ..sources.tables import load_feed, load_routes
 from ..streaming import stateful as st
 from . import sqltext as S
 from .incidents import INCIDENT_LATEST_STATUS_SQL
@@ -29,6 +32,19 @@ def topic_stream(spark: SparkSession, folder: str, topics: list[str] | tuple[str
     return read_messages(spark, table_source(folder), list(topics), stream=True)
 
 
+def decoded_stream(messages: DataFrame, key: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A topic stream's records with the broker's append time as ``broker_time``."""
+    return decode(messages.withColumnRenamed("timestamp", "broker_time"), key, keep=(*keep, "broker_time"))
+
+
+def clock_range(readings: DataFrame, slack: str = "1 day") -> tuple[dt.datetime, dt.datetime]:
+    """The times between which all but broken clocks lie: the middle 98 % of the readings and some slack."""
+    low, high = (F.percentile_approx("timestamp", p, 10000) for p in (0.01, 0.99))
+    gap = F.expr(f"INTERVAL {slack}")
+    found = readings.select((low - gap).alias("low"), (high + gap).alias("high")).first()
+    return found.low or dt.datetime(1970, 1, 1), found.high or dt.datetime(1970, 1, 1)
+
+
 def _run_change_table(spark: SparkSession, updates: DataFrame, keys: tuple[str, ...], purpose: str) -> st.ChangeTable:
     root = new_run_dir(spark, purpose)
     table = st.ChangeTable(f"{root}/table", keys)
@@ -82,20 +98,25 @@ def stream_incident_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_stream_within_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """The vehicle topic landed with re-sent records dropped by id within the watermark delay."""
-    readings = decode(topic_stream(spark, folder, ["vehicle_data"]), "vehicle", keep=("partition", "offset"))
+    readings = decoded_stream(topic_stream(spark, folder, ["vehicle_data"]), "vehicle", keep=("partition", "offset"))
     return _run_append(spark, st.dedupe_within_watermark(readings), "deduped-vehicle")
 
 
 def stream_vehicle_weather_join(spark: SparkSession, folder: str) -> DataFrame:
     """Live vehicle readings enriched with the same tick's weather record."""
-    vehicle = decode(topic_stream(spark, folder, ["vehicle_data"]), "vehicle")
-    weather = decode(topic_stream(spark, folder, ["weather_data"]), "weather")
+    vehicle = decoded_stream(topic_stream(spark, folder, ["vehicle_data"]), "vehicle")
+    weather = decoded_stream(topic_stream(spark, folder, ["weather_data"]), "weather")
     return _run_append(spark, st.vehicle_weather_join(vehicle, weather), "vehicle-weather")
 
 
 def until_arrival_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Each vehicle's streamed readings cut at its first arrival, released in time order."""
+    """Each vehicle's streamed readings cut at its first arrival, released in time order.
+
+    Readings with a broken clock go to a table of their own, ``implausible-times``.
+    """
     readings = table_stream(spark, folder, "vehicle")
-    cut = st.until_arrival_stream(readings, load_routes(spark, folder))
+    plausible = st.plausible_time(*clock_range(load_feed(spark, folder, "vehicle")))
+    _run_append(spark, readings.where(~plausible), "implausible-times")
+    cut = st.until_arrival_stream(readings.where(plausible), load_routes(spark, folder))
     return _run_append(spark, cut, "until-arrival-stream")
 

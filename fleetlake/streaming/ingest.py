@@ -59,6 +59,12 @@ def _has_entries(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
 
 
+def refuse_new_checkpoint(spark: SparkSession, table: str, checkpoint: str) -> None:
+    """Raise if a table already holds batches and the checkpoint is new: its batch ids would start again at 0."""
+    if not _has_entries(spark, f"{checkpoint}/offsets") and _has_entries(spark, table):
+        raise SinkInUseError(f"{table} already holds committed batches but {checkpoint} is new")
+
+
 def land(
     df: DataFrame,
     storage: Storage,
@@ -74,8 +80,7 @@ def land(
     """
     spark = df.sparkSession
     data, checkpoint = storage.data_path(topic), storage.checkpoint_path(topic)
-    if not _has_entries(spark, f"{checkpoint}/offsets") and _has_entries(spark, f"{data}/_spark_metadata"):
-        raise SinkInUseError(f"{data} already holds committed batches but {checkpoint} is new")
+    refuse_new_checkpoint(spark, f"{data}/_spark_metadata", checkpoint)
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")

@@ -13,10 +13,11 @@ overwrites a newer one.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,7 @@ from ..functions.geo import latitude, longitude
 from ..operators.decode import decode, decoded_vehicle_id, event_time
 from ..operators.trips import ROUTE_COLUMNS, arrival_flag
 from . import cutoff
+from .ingest import refuse_new_checkpoint
 
 WATERMARK_DELAY = "2 minutes"
 
@@ -55,14 +57,15 @@ class ChangeTable:
         return f"{self.path}/snapshots"
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Land one micro-batch's updates once: a batch replayed after it committed is skipped,
-        and only this query's own unfinished attempt at the batch is replaced."""
-        target = f"{self.updates}/batch={batch_id}"
-        if _exists(updates.sparkSession, f"{target}/_SUCCESS"):
-            return
-        updates.write.mode("overwrite").parquet(target)
+        """Land one micro-batch's updates once.
+
+        A batch that was written but not committed before a stop comes again. It
+        runs again, since Spark needs its state, and replaces its own first attempt.
+        """
+        updates.write.mode("overwrite").parquet(f"{self.updates}/batch={batch_id}")
 
     def start(self, updates: DataFrame, checkpoint: str, bounded: bool = True, name: str | None = None) -> StreamingQuery:
+        refuse_new_checkpoint(updates.sparkSession, self.updates, checkpoint)
         writer = (
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
@@ -89,13 +92,11 @@ class ChangeTable:
         if snaps:
             base = spark.read.schema(schema).parquet(f"{self.snapshots}/upto={snaps[-1]}")
             parts.append(base.withColumn("batch", F.lit(snaps[-1]).cast("long")))
-        if _exists(spark, self.updates):
-            changes = spark.read.schema(full).parquet(self.updates)
-            if snaps:
-                changes = changes.where(F.col("batch") > snaps[-1])
-            if upto is not None:
-                changes = changes.where(F.col("batch") <= upto)
-            parts.append(changes)
+        # A batch still being written has no success marker yet and is left out.
+        ready = [n for n in self._committed(spark, self.updates, "batch=") if n > (snaps[-1] if snaps else -1)]
+        ready = [f"{self.updates}/batch={n}" for n in ready if upto is None or n <= upto]
+        if ready:
+            parts.append(spark.read.schema(full).option("basePath", self.updates).parquet(*ready))
         if not parts:
             return None
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -150,6 +151,7 @@ def run(query: StreamingQuery) -> None:
 
 def append_to(df: DataFrame, path: str, checkpoint: str, bounded: bool = True, name: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table with exactly-once file commits."""
+    refuse_new_checkpoint(df.sparkSession, f"{path}/_spark_metadata", checkpoint)
     writer = df.writeStream.format("parquet").outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -272,36 +274,40 @@ def incident_alerts(messages: DataFrame) -> DataFrame:
 def dedupe_within_watermark(readings: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Drop re-sent records by id, remembering each id only as long as the watermark allows.
 
-    ``readings`` are decoded records that keep their message ``partition`` and
-    ``offset``. A record without an id is keyed by its own message position,
-    so undecodable records are never taken for copies of each other. Output:
-    the feed's columns.
+    ``readings`` are decoded records that keep their message ``partition``,
+    ``offset`` and ``broker_time``. The watermark follows the broker's clock, not
+    the vehicles': one clock set ahead would make every later record late, and a
+    record that arrives long after its event is no copy. A record without an id is
+    keyed by its own message position, so undecodable records are never taken for
+    copies of each other. Output: the feed's columns.
     """
     key = F.coalesce(F.col("id"), F.concat(F.lit("#"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string")))
-    cols = [c for c in readings.columns if c not in ("partition", "offset")]
-    deduped = readings.withColumn("_key", key).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["_key"])
+    cols = [c for c in readings.columns if c not in ("partition", "offset", "broker_time")]
+    deduped = readings.withColumn("_key", key).withWatermark("broker_time", delay).dropDuplicatesWithinWatermark(["_key"])
     return deduped.select(*cols)
 
 
 # Vehicle and weather streams joined -------------------------------------------------------
 
 
-def vehicle_weather_join(vehicle: DataFrame, weather: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+def vehicle_weather_join(vehicle: DataFrame, weather: DataFrame, delay: str = WATERMARK_DELAY, reach: str = "6 hours") -> DataFrame:
     """Vehicle readings enriched with the weather record of the same vehicle and event time.
 
-    Both sides are watermarked; the time-range condition lets Spark drop
-    buffered rows of either side once the watermark passes them.
+    Both sides carry ``broker_time``, which drives the watermark, so that a
+    vehicle's wrong clock makes no other record late. The two records of a tick
+    meet if they arrive within ``reach`` of each other; older ones leave the state.
     """
-    v = vehicle.where(F.col("vehicleId").isNotNull()).withWatermark("timestamp", delay).alias("v")
+    v = vehicle.where(F.col("vehicleId").isNotNull()).withWatermark("broker_time", delay).alias("v")
     w = weather.where(F.col("vehicleId").isNotNull()).select(
-        F.col("vehicleId").alias("w_vehicleId"), F.col("timestamp").alias("w_timestamp"), *[c for c in weather.columns if c not in ("id", "vehicleId", "timestamp", "location")]
-    ).withWatermark("w_timestamp", delay)
+        F.col("vehicleId").alias("w_vehicleId"), F.col("timestamp").alias("w_timestamp"), F.col("broker_time").alias("w_broker_time"),
+        *[c for c in weather.columns if c not in ("id", "vehicleId", "timestamp", "location", "broker_time")],
+    ).withWatermark("w_broker_time", delay)
     cond = (
         (F.col("v.vehicleId") == F.col("w_vehicleId"))
         & (F.col("v.timestamp") == F.col("w_timestamp"))
-        & F.col("w_timestamp").between(F.col("v.timestamp") - F.expr(f"INTERVAL {delay}"), F.col("v.timestamp") + F.expr(f"INTERVAL {delay}"))
+        & F.col("w_broker_time").between(F.col("v.broker_time") - F.expr(f"INTERVAL {reach}"), F.col("v.broker_time") + F.expr(f"INTERVAL {reach}"))
     )
-    return v.join(w, cond, "inner").drop("w_vehicleId", "w_timestamp")
+    return v.join(w, cond, "inner").drop("w_vehicleId", "w_timestamp", "broker_time", "w_broker_time")
 
 
 # Trip cut-off on a stream ------------------------------------------------------------------
@@ -311,6 +317,11 @@ _CUT_OUT = T.StructType([T.StructField("_row", T.StringType())])
 _CUT_STATE = T.StructType([T.StructField("arrived", T.BooleanType()), T.StructField("buffer", T.StringType())])
 
 
+def plausible_time(first: dt.datetime, last: dt.datetime) -> Column:
+    """True for readings whose clock lies in the fleet's time; one clock ahead would drive the watermark past all others."""
+    return F.coalesce(F.col("timestamp").between(F.lit(first), F.lit(last)), F.lit(False))
+
+
 def until_arrival_stream(readings: DataFrame, routes: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Each vehicle's readings before its first arrival, released in time order once the
     watermark passes them.
@@ -318,7 +329,8 @@ def until_arrival_stream(readings: DataFrame, routes: DataFrame, delay: str = WA
     Per vehicle the state holds only rows not yet released (at most the
     watermark delay of them) or, after an arrival, a single marker. Rows
     later than the watermark are dropped, as for any stateful stream
-    operator; a bounded run keeps its last ``delay`` of rows buffered.
+    operator; a bounded run keeps its last ``delay`` of rows buffered. Set
+    readings without a plausible time aside first (``plausible_time``).
     """
     r = readings.where(F.col("vehicleId").isNotNull() & F.col("timestamp").isNotNull())
     r = r.withColumn("latitude", latitude("location")).withColumn("longitude", longitude("location"))

@@ -39,7 +39,7 @@ def parse_time(v):
         return None, True
     if isinstance(v, bool):
         return None, False
-    if isinstance(v, int):
+    if isinstance(v, (int, float)):
         return dt.datetime(1970, 1, 1) + dt.timedelta(seconds=v), True
     if isinstance(v, str):
         m = ISO.match(v)
@@ -65,7 +65,7 @@ def type_ok(v, spark_type):
     if v is None:
         return True
     if spark_type == "double":
-        return (isinstance(v, (int, float)) and not isinstance(v, bool)) or v in ("NaN", "Infinity", "-Infinity")
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
     if spark_type == "int":
         return isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
     return True
@@ -187,15 +187,22 @@ def test_late_messages(spark, scale):
 
 def test_encoded_records_decode_back(spark):
     from fleetlake.operators.decode import decode
-    from pyspark.sql import functions as F
 
     src = spark.read.parquet(os.path.join(folder("odd"), "vehicle_readings.parquet"))
     encoded = messages.encode_feed_records(spark, folder("odd"))
     assert encoded.columns == ["topic", "key", "value"]
     back = decode(encoded, "vehicle")
-    readable = F.from_json(F.col("location"), "array<double>").isNotNull()
-    expected = src.withColumn("location", F.when(readable, F.col("location")))
-    assert_same_rows(rows_of_spark(back), rows_of_spark(expected))
+    at = src.columns.index("location")
+
+    def landed(row):
+        try:
+            numbers = json.loads(row[at] or "null")
+        except ValueError:
+            numbers = None
+        good = isinstance(numbers, list) and all(type(n) in (int, float) for n in numbers)
+        return (*row[:at], row[at] if good else None, *row[at + 1 :])
+
+    assert_same_rows(rows_of_spark(back), [landed(r) for r in rows_of_spark(src)])
     keys = rows_of_spark(encoded.select(F.col("key").cast("string"), "topic"))
     assert {t for _, t in keys} == {"vehicle_data"}
     assert sorted((k or "") for k, _ in keys) == sorted((r[0] or "") for r in rows_of_spark(src.select("id")))
@@ -296,3 +303,48 @@ def test_stream_incident_alerts(spark, scale):
         inc = obj.get("incidentId")
         expected.append((p, o, i, vid, et, inc if inc is None or isinstance(inc, str) else json.dumps(inc), obj["type"], lat, lon))
     assert_same_rows(rows_of_spark(live.stream_incident_alerts(spark, folder(scale))), expected)
+
+
+# Made-up records, each with one thing that a lenient reader lets pass.
+STRICT = [
+    ('{"id":"a","speed":1.5} trailing', (None, None, None, True)),
+    ('{"id":"a"}{"id":"b"}', (None, None, None, True)),
+    ("{'id':'a'}", (None, None, None, True)),
+    ('{"id":"a","timestamp":"T08:00"}', ("a", None, None, True)),
+    ('{"id":"a","timestamp":1775116800.5}', ("a", dt.datetime(2026, 4, 2, 8, 0, 0, 500000), None, False)),
+    ('{"id":"a","timestamp":"1775116800.5"}', ("a", None, None, True)),
+    ('{"id":"a","speed":"NaN"}', ("a", None, None, True)),
+    ('{"id":"NaN","speed":2}', ("NaN", None, 2.0, False)),
+    ("\n null \n", (None, None, None, False)),
+]
+
+
+@pytest.mark.parametrize("text, expected", STRICT)
+def test_decoding_is_strict(spark, text, expected):
+    from fleetlake.operators.decode import decode
+
+    df = spark.createDataFrame([(text.encode(),)], "value binary")
+    r = decode(df, "vehicle", flag=True).select("id", "timestamp", "speed", "corrupt")
+    assert rows_of_spark(r) == [expected]
+
+
+@pytest.mark.parametrize(
+    "location, written",
+    [("[49.837018,null]", "null"), ("[48,9]", "[48,9]"), ("[48.0,1.0E-4]", "[48.0,1.0E-4]"), ('["NaN",1]', "null"), ("[1,2] x", "null"), ("[]", "[]")],
+)
+def test_locations_keep_their_notation(spark, location, written):
+    from fleetlake.feeds import VEHICLE
+    from fleetlake.functions import latitude
+    from fleetlake.operators.encode import encode
+
+    df = spark.createDataFrame([("r", "v", None, location, None, None, None, None, None, None)], VEHICLE.schema)
+    assert f'"location":{written},' in encode(df, "vehicle").first()["value"].decode()
+    first = df.select(latitude("location")).first()[0]
+    assert first == {"[49.837018,null]": 49.837018, "[48,9]": 48.0, "[48.0,1.0E-4]": 48.0}.get(location)
+
+
+def test_vehicle_ids_end_where_the_text_ends(spark):
+    from fleetlake.functions import valid_vehicle_id
+
+    df = spark.createDataFrame([("FLT-0000000001",), ("FLT-0000000001\n",)], "vehicleId string")
+    assert [r[0] for r in df.select(valid_vehicle_id()).collect()] == [True, False]

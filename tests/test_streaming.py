@@ -220,8 +220,6 @@ def test_registry_state_merges(spark):
 
 def test_dedupe_within_watermark_keeps_undecodable_rows(spark):
     # Made-up messages: a re-sent record, two undecodable ones and another record.
-    from fleetlake.operators.decode import decode
-
     root = scratch()
     log = f"{root}/log"
     deliver(spark, log, [
@@ -231,7 +229,7 @@ def test_dedupe_within_watermark_keeps_undecodable_rows(spark):
         message("vehicle_data", 3, "not json"),
         message("vehicle_data", 4, vehicle_value("b", 1)),
     ])
-    stream = decode(spark.readStream.schema(MESSAGE_SCHEMA).parquet(log), "vehicle", keep=("partition", "offset"))
+    stream = live.decoded_stream(spark.readStream.schema(MESSAGE_SCHEMA).parquet(log), "vehicle", keep=("partition", "offset"))
     st.run(st.append_to(st.dedupe_within_watermark(stream), f"{root}/out", f"{root}/ck"))
     out = spark.read.schema(VEHICLE.schema).parquet(f"{root}/out")
     assert out.columns == VEHICLE.columns
@@ -263,7 +261,62 @@ def test_stream_cut_equals_table_cut_up_to_watermark(spark, scale):
     streamed = live.until_arrival_stream(spark, folder)
     readings = spark.read.parquet(os.path.join(folder, "vehicle_readings.parquet")).select(*VEHICLE.columns)
     routes = spark.read.parquet(os.path.join(folder, "routes.parquet"))
+    readings = readings.where(st.plausible_time(*live.clock_range(readings)))
     last = readings.where(F.col("vehicleId").isNotNull()).agg(F.max("timestamp")).first()[0]
+    assert last < dt.datetime(2026, 5, 15)
     watermark = last - dt.timedelta(minutes=2)
     expected = trips.until_arrival(readings, routes).where(F.col("timestamp") <= F.lit(watermark))
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(expected))
+
+
+def broker_order(spark, scale, topics, batches=8):
+    """The topics' messages as a stream of several micro-batches in broker order."""
+    root = scratch()
+    log = load_messages(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).where(F.col("topic").isin(topics))
+    cuts = log.selectExpr(f"percentile_approx(timestamp, array({','.join(str(i / batches) for i in range(1, batches))})) AS c").first().c
+    for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
+        part = log.where((F.lit(low is None) | (F.col("timestamp") > F.lit(low))) & (F.lit(high is None) | (F.col("timestamp") <= F.lit(high))))
+        part.coalesce(1).write.mode("append").parquet(f"{root}/log/part={i}")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+    return root, log, lambda topic: stream.parquet(f"{root}/log").where(F.col("topic") == topic)
+
+
+def test_dedupe_keeps_every_id_over_several_batches(spark):
+    """The log holds clocks a year ahead and records that arrive hours late."""
+    root, log, stream = broker_order(spark, "sf0.01", ["vehicle_data"])
+    readings = live.decoded_stream(stream("vehicle_data"), "vehicle", keep=("partition", "offset"))
+    st.run(st.append_to(st.dedupe_within_watermark(readings), f"{root}/out", f"{root}/ck"))
+    out = spark.read.schema(VEHICLE.schema).parquet(f"{root}/out")
+    want = live.decoded_stream(log, "vehicle").where("id IS NOT NULL").select("id").distinct()
+    assert want.exceptAll(out.select("id").distinct()).count() == 0
+
+
+def test_weather_joins_every_tick_over_several_batches(spark):
+    root, log, stream = broker_order(spark, "sf0.01", ["vehicle_data", "weather_data"])
+    streams = [live.decoded_stream(stream(t), k) for t, k in (("vehicle_data", "vehicle"), ("weather_data", "weather"))]
+    st.run(st.append_to(joined := st.vehicle_weather_join(*streams), f"{root}/out", f"{root}/ck"))
+    found = spark.read.schema(joined.schema).parquet(f"{root}/out")
+    v, w = (live.decoded_stream(log.where(F.col("topic") == t), k) for t, k in (("vehicle_data", "vehicle"), ("weather_data", "weather")))
+    near = F.abs(v.broker_time.cast("double") - w.broker_time.cast("double")) <= 6 * 3600
+    want = v.join(w, (v.vehicleId == w.vehicleId) & (v.timestamp == w.timestamp) & near).select(v.id, v.vehicleId, w.temperature)
+    assert want.count() > 100
+    assert_same_rows(rows_of_spark(found.select("id", "vehicleId", "temperature")), rows_of_spark(want))
+
+
+def test_a_batch_written_but_not_committed_runs_again(spark):
+    root, log, stream = broker_order(spark, "odd", ["vehicle_data"], batches=3)
+    table = st.ChangeTable(f"{root}/table", ("topic", "hour"))
+    updates = lambda: st.hourly_feed_count_updates(stream("vehicle_data"))
+    st.run(table.start(updates(), f"{root}/ck"))
+    before = rows_of_spark(table.read(spark, st.HOURLY_COUNT_SCHEMA))
+    commits = sorted((f for f in os.listdir(f"{root}/ck/commits") if f.isdigit()), key=int)
+    for name in (commits[-1], f".{commits[-1]}.crc"):  # as if the job had stopped just before this commit
+        os.remove(f"{root}/ck/commits/{name}")
+    st.run(table.start(updates(), f"{root}/ck"))
+    assert_same_rows(rows_of_spark(table.read(spark, st.HOURLY_COUNT_SCHEMA)), before)
+    with pytest.raises(SinkInUseError):
+        table.start(updates(), f"{root}/new-checkpoint")
+    # A batch that is still being written has files but no success marker.
+    spark.createDataFrame([("vehicle_data", before[0][1], 999999, 0)], st.HOURLY_COUNT_SCHEMA).write.parquet(f"{root}/table/updates/batch=99")
+    os.remove(f"{root}/table/updates/batch=99/_SUCCESS")
+    assert_same_rows(rows_of_spark(table.read(spark, st.HOURLY_COUNT_SCHEMA)), before)
