@@ -154,9 +154,9 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", least_score: float = 0.5
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", least_score: float = 0.3
 ) -> DataFrame:
-    """The rows, whole, whose text is mostly in one learnt language. Repeats of an id are judged one by one."""
+    """The rows, whole, whose text has a learnt language with at least ``least_score`` of it. Each row is judged on its own."""
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
     found = identify(docs.select(row, F.col(text_col).alias("_text")), model, "_row", "_text")
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("_row.*")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -163,10 +164,12 @@ class Pieces(Vocabulary):
         return b"".join(found)
 
     def _encode_part(self, part: str) -> bytes:
+        if part in self.id:
+            return array("i", [self.id[part]]).tobytes()
         ids: list[int] = []
         for n, run in enumerate(self.known.split(part)):
             ids += self._best_path(run) if n % 2 else [self.byte_ids[b] for b in run.encode()]
-        return np.array(ids, "<i4").tobytes()
+        return array("i", ids).tobytes()
 
     def _encode_word(self, word: str) -> bytes:
         return self._joined(self.parts.findall(word), self._parts, self._encode_part)

@@ -28,13 +28,14 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .texts import BATCH_ROWS, written
 
 #: Bytes of an anchor.
-ANCHOR = 32
+ANCHOR = 24
 #: Places of each table of anchors, a fixed 32 MB; a bit set by chance only costs work.
 TABLE_BITS, SLICES = 28, 64
 #: Suffixes in one slice, and suffixes sorted together, at most.
@@ -92,10 +93,11 @@ def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
             for text in batch.column(0).to_pylist():
                 anchor, start, run, twice = slices(text or b"", length)
                 stop = start + run + length - 1
-                hashes = np.array([digest(text[a:b]) for a, b in zip(start.tolist(), stop.tolist())], np.uint64).view(np.int64)
+                hashes = np.array([digest(text[a:b]) for a, b in zip(start.tolist(), stop.tolist())], np.uint64).astype(np.uint32).view(np.int32)
+                anchor = (anchor.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
                 # A slice that has its anchor twice may repeat itself, so it counts as two different ones.
                 found += [(anchor, hashes), (anchor[twice], ~hashes[twice])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["anchor", "hash"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["place", "hash"])
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made: dict[int, np.ndarray] = {}
@@ -109,9 +111,9 @@ def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
         rows = [pa.array(list(made), pa.int64()), pa.array([np.packbits(t, axis=1).tobytes() for t in made.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(rows, ["part", "bits"])
 
-    counted = docs.select("_text").mapInArrow(anchors, "anchor long, hash long").groupBy("anchor")
+    counted = docs.select("_text").mapInArrow(anchors, "place int, hash int").groupBy("place")
     repeated = counted.agg(F.count(F.lit(1)).alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high")).where("n > 1")
-    marked = repeated.select(F.shiftrightunsigned("anchor", 64 - TABLE_BITS).alias("place"), (F.col("low") != F.col("high")).alias("varied"))
+    marked = repeated.select("place", (F.col("low") != F.col("high")).alias("varied"))
     tables = np.zeros((2, SLICES, size // 8), np.uint8)
     dealt = marked.repartition(SLICES, F.floor(F.col("place") / size))
     for row in dealt.mapInArrow(bits, "part long, bits binary").toLocalIterator():
@@ -124,14 +126,15 @@ def _marked_slices(docs: DataFrame, tables: np.ndarray, length: int) -> DataFram
 
     ``anchor`` and ``slice`` are null where all slices of the anchor are equal.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tables)
+    # Most bits are 0, and each executor keeps a copy on disk, so the tables travel compressed.
+    shared = docs.sparkSession.sparkContext.broadcast(zstandard.ZstdCompressor().compress(tables.tobytes()))
 
     def marked(table: np.ndarray, anchor: np.ndarray) -> np.ndarray:
         place = anchor.view(np.uint64) >> np.uint64(64 - TABLE_BITS)
         return (table[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, varied = shared.value
+        repeated, varied = np.frombuffer(zstandard.ZstdDecompressor().decompress(shared.value), np.uint8).reshape(2, -1)
         for batch in batches:
             for doc, tie, text in zip(*(c.to_pylist() for c in batch.columns)):
                 anchor, start, size, _ = slices(text or b"", length)
@@ -246,24 +249,39 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     found = written(_marked_slices(keyed, _repeated_anchors(keyed, length), length), "slices")
     first = F.min(F.struct("doc", "tie", "start")).alias("first")
-    firsts = found.where("slice IS NOT NULL").groupBy("anchor", "slice").agg(first).select("anchor", "slice", "first.*")
-    edges = firsts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length), "doc long, tie long, start long, stop long")
+    # Dealt by anchor at once, since equal slices and those to compare with them have the same one.
+    differing = found.where("slice IS NOT NULL").select("anchor", "slice", "doc", "tie", "start").repartition("anchor")
+    firsts = differing.groupBy("anchor", "slice").agg(first).select("anchor", "slice", "first.*")
+    edges = firsts.sortWithinPartitions("anchor").mapInArrow(_compare(length), "doc long, tie long, start long, stop long")
     places = found.groupBy("digest").agg(first)
     later = found.select("digest", "doc", "tie", "start", "run").join(places, "digest").where(F.struct("doc", "tie", "start") != F.col("first"))
     marks = edges.unionByName(later.select("doc", "tie", "start", (F.col("start") + F.col("run") + length - 1).alias("stop")))
     by_doc = marks.groupBy("doc", "tie").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     # One list holds both ends, so that they stay in step.
     by_doc = by_doc.select("doc", "tie", F.concat("starts", "stops").alias("_marks"))
-    joined = keyed.join(by_doc, (F.col("_doc") == F.col("doc")) & (F.col("_tie") == F.col("tie")), "left")
+    joined = _compressed(keyed).join(by_doc, (F.col("_doc") == F.col("doc")) & (F.col("_tie") == F.col("tie")), "left")
     row = F.struct(F.col("_id").alias("id"), F.col("_marks").alias("marks"))
     return _cut(joined.select(row.alias("_row"), "_text")).withColumnRenamed("id", id_col)
 
 
+def _compressed(docs: DataFrame) -> DataFrame:
+    """The same rows with smaller texts, since all of them are about to be shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            texts = pa.array([compress(t) for t in batch.column(3).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], texts], ["_id", "_doc", "_tie", "_text"])
+
+    return docs.select("_id", "_doc", "_tie", "_text").mapInArrow(run, docs.schema)
+
+
 def _cut(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             keys, made = batch.column(0), []
-            for marks, text in zip(keys.field("marks").to_pylist(), batch.column(1).to_pylist()):
+            for marks, text in zip(keys.field("marks").to_pylist(), map(decompress, batch.column(1).to_pylist())):
                 change = np.zeros(len(text) + 1, np.int64)
                 ends = np.array(marks or [], np.int64).reshape(2, -1)
                 np.add.at(change, ends[0], 1)

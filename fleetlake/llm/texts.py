@@ -66,7 +66,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     lost executor loses none of them.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
