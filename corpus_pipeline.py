@@ -21,7 +21,7 @@ from fleetlake.sources.tables import load
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents go whose text isn't mostly in one of the languages of the labelled documents."""
+    """Documents go that have no letter or no main language among those of the labelled documents."""
     return keep_identified(docs, train(docs))
 
 
