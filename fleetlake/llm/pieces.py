@@ -5,7 +5,7 @@ for each position, every piece that ends there (its output links), and a Viterbi
 search relaxes the best score at that position over them. For vocabularies made
 by merges, a piece may only follow another if the merges, in their order, would
 leave the two apart; this makes the best path the one that merging gives. Both
-kinds of vocabulary then have the ids of the reference implementation.
+kinds of vocabulary then have the same ids as in the sentencepiece library.
 
 Pieces don't reach across the start of a word, so texts are encoded word by word,
 and a Python worker remembers the words it has seen.
