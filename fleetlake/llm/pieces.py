@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import math
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -34,6 +34,43 @@ SPACE = "\u2581"
 #: Words, and parts of words, whose ids a worker remembers; pairs of pieces of which it knows whether they merge.
 REMEMBERED, REMEMBERED_PAIRS = 500_000, 1 << 19
 LONGEST_REMEMBERED = 64
+ANY = r"(?s).+"
+
+
+def _ends(lists: pa.ListArray) -> pa.Array:
+    """Where each list begins among the values of all, and where the last one ends."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return pa.array(np.cumsum([0, *sizes]).astype(np.int32))
+
+
+class Remembered(dict):
+    """What ``make`` gives for a text, made once while the text is remembered."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.make(text)
+        if len(text) <= LONGEST_REMEMBERED:
+            forget_oldest(self, REMEMBERED)
+            self[text] = ids
+        return ids
+
+
+class Apart(dict):
+    """Whether two pieces stay apart, by the left one's id times ``size`` plus the right one's."""
+
+    def __init__(self, stays_apart: Callable[[int, int], bool], size: int):
+        super().__init__()
+        self.stays_apart, self.size = stays_apart, size
+
+    def __missing__(self, pair: int) -> bool:
+        left, right = divmod(pair, self.size)
+        forget_oldest(self, REMEMBERED_PAIRS)
+        # The start of a text stands as one more piece, which joins none.
+        self[pair] = found = left == self.size or self.stays_apart(left, right)
+        return found
 
 
 class Vocabulary:
@@ -61,6 +98,16 @@ class Vocabulary:
         """The text of the ids; begin, end and unknown ids have none."""
         return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; null gives null."""
+        surfaces = pa.array(self.surface, pa.binary()).take(lists.flatten())
+        joined = pc.binary_join(pa.ListArray.from_arrays(_ends(lists), surfaces), b"")
+        try:
+            texts = pc.replace_substring_regex(joined.cast(pa.string()), r"\A ", "", max_replacements=1)
+        except pa.ArrowInvalid:  # bytes that aren't UTF-8
+            texts = pa.array([t.decode("utf-8", "replace").removeprefix(" ") for t in joined.to_pylist()], pa.string())
+        return pc.if_else(lists.is_valid(), texts, None)
+
 
 class Pieces(Vocabulary):
     """Encodes texts.
@@ -74,23 +121,23 @@ class Pieces(Vocabulary):
         self.merged = merged
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.id.items():
-            self.automaton.add_word(piece, (len(piece), i, self.score[i]))
+            self.automaton.add_word(piece, (len(piece), i, i * len(self.piece) if merged else self.score[i]))
         self.automaton.make_automaton()
         single = "".join(re.escape(p) for p in self.id if len(p) == 1)
         self.known = re.compile(f"([{single}]+)")
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.piece))]
         # Where no piece lies: before a space that follows something else, around line breaks, beside letters.
         self.words, self.parts = (
-            (p if all(map(p.fullmatch, self.id)) else regex.compile(r"(?s).+"))
+            (p if all(map(p.fullmatch, self.id)) else regex.compile(ANY))
             for p in (
                 regex.compile(rf"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n"),
                 regex.compile(rf"{SPACE}*\p{{L}}+|{SPACE}*[^\p{{L}}{SPACE}\n]+|{SPACE}+|\n"),
             )
         )
         self.edges = lru_cache(None)(self._edges)
-        self.stays_apart = lru_cache(REMEMBERED_PAIRS)(self._stays_apart)
-        self._words: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
-
+        self.apart = Apart(self._stays_apart, len(self.piece))
+        self.of_chunk, self.of_word, self.of_part = map(Remembered, (self._encode_chunk, self._encode_word, self._encode_part))
+        self.has_words = self.words.pattern != ANY
     def _edges(self, i: int) -> tuple[list, list]:
         """The first and the last part of a piece while its characters merge, best score first.
 
@@ -127,58 +174,55 @@ class Pieces(Vocabulary):
 
     def _best_path(self, text: str) -> list[int]:
         """The ids of a text whose characters are all in the vocabulary."""
-        end_of = len(text) + 1
-        last, start = [-1] * end_of, [0] * end_of
+        # By the place of the last character; the start of the text is at -1, the end of the lists.
+        last = [0] * len(text)
         if self.merged:
-            # One piece at most can end at each place, so there is no score to compare.
-            stays_apart = self.stays_apart
-            for end, (size, i, _) in self.automaton.iter(text):
-                end += 1
-                if last[end] < 0 and (end == size or stays_apart(last[end - size], i)):
-                    last[end], start[end] = i, end - size
+            # One piece can end at each place, so there is no score to compare.
+            apart, size, done = self.apart, len(self.piece), -1
+            before = [*last, size * size]
+            for end, (length, i, as_left) in self.automaton.iter(text):
+                if end != done and apart[before[end - length] + i]:
+                    last[end], before[end], done = i, as_left, end
         else:
-            best = [0.0, *[-math.inf] * len(text)]
-            for end, (size, i, score) in self.automaton.iter(text):
-                end += 1
-                total = best[end - size] + score
+            best = [*[-math.inf] * len(text), 0.0]
+            for end, (length, i, score) in self.automaton.iter(text):
+                total = best[end - length] + score
                 if total > best[end]:
-                    best[end], last[end], start[end] = total, i, end - size
-        ids, at = [], len(text)
-        while at:
+                    best[end], last[end] = total, i
+        ids, at = [], len(text) - 1
+        while at >= 0:
             ids.append(last[at])
-            at = start[at]
+            at -= len(self.piece[last[at]])
         return ids[::-1]
 
-    @staticmethod
-    def _joined(parts: list[str], known: dict[str, bytes], make: Callable[[str], bytes]) -> bytes:
-        """What ``make`` gives for each part, made once for each that is remembered."""
-        found = []
-        for part in parts:
-            ids = known.get(part)
-            if ids is None:
-                ids = make(part)
-                forget_oldest(known, REMEMBERED)
-                if len(part) <= LONGEST_REMEMBERED:
-                    known[part] = ids
-            found.append(ids)
-        return b"".join(found)
-
     def _encode_part(self, part: str) -> bytes:
         if part in self.id:
-            return array("i", [self.id[part]]).tobytes()
+            return self.packed[self.id[part]]
         ids: list[int] = []
         for n, run in enumerate(self.known.split(part)):
             ids += self._best_path(run) if n % 2 else [self.byte_ids[b] for b in run.encode()]
-        return array("i", ids).tobytes()
+        return b"".join(map(self.packed.__getitem__, ids))
 
     def _encode_word(self, word: str) -> bytes:
-        return self._joined(self.parts.findall(word), self._parts, self._encode_part)
+        return b"".join(map(self.of_part.__getitem__, self.parts.findall(word)))
+
+    def _encode_words(self, text: str) -> bytes:
+        return b"".join(map(self.of_word.__getitem__, self.words.findall(text)))
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        """What lies between two spaces, with the first of them unless a line break comes first."""
+        if "\n" in chunk:
+            return self._encode_words(chunk)
+        return self._encode_word(SPACE + chunk)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian signed 32-bit numbers."""
         if not text:
             return b""
-        return self._joined(self.words.findall(SPACE + text.replace(" ", SPACE)), self._words, self._encode_word)
+        if self.has_words and text[0] != " " and "  " not in text and SPACE not in text:
+            # Each space starts a word, so the text can be cut there before anything is looked for.
+            return b"".join(map(self.of_chunk.__getitem__, text.replace("\n", " \n").split(" ")))
+        return self._encode_words(SPACE + text.replace(" ", SPACE))
 
 
 @lru_cache(2)
@@ -220,8 +264,7 @@ def decode(encoded: DataFrame, model_file: str, ids_col: str = "ids", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(model.value)
         for batch in batches:
-            texts = [None if ids.as_py() is None else vocabulary.decode(ids.values.to_pylist()) for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, vocabulary.decode_lists(batch.column(at))], names)
 
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return rest.mapInArrow(run, StructType([*rest.schema, StructField(text_col, StringType())]))
