@@ -107,12 +107,14 @@ def running(
     values: dict[str, Column],
     how: str = "sum",
     inclusive: bool = True,
+    coarser: Column | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``values``: its running ``sum`` or ``max`` per key along ``order``.
 
     All values share one window pass and one carry table. With
     ``inclusive=False`` the current row is left out (the aggregate of the rows
-    strictly before it; NULL for the first row).
+    strictly before it; NULL for the first row). With very many buckets, give
+    ``coarser``, a bucket of buckets: their totals are then scanned in parallel too.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
     staged, b = _staged(df, bucket)
@@ -122,8 +124,12 @@ def running(
     within = Window.partitionBy(*keys, b).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, frame_end)
     scanned = staged.select("*", *[agg(f"_v_{n}").over(within).alias(f"_in_{n}") for n in names])
     totals = staged.groupBy(*keys, b).agg(*[agg(f"_v_{n}").alias(f"_tot_{n}") for n in names])
-    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, b, *[agg(f"_tot_{n}").over(before).alias(f"_carry_{n}") for n in names])
+    if coarser is None:
+        before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+        carry = totals.select(*keys, b, *[agg(f"_tot_{n}").over(before).alias(f"_carry_{n}") for n in names])
+    else:
+        sums = {f"_carry_{n}": F.col(f"_tot_{n}") for n in names}
+        carry = running(totals, keys, [b], coarser, sums, how, inclusive=False).select(*keys, b, *sums)
     joined = scanned.join(carry, [*keys, b], "left")
     out = []
     for n in names:

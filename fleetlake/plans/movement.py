@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..feeds import VEHICLE
 from ..functions import compass_point, counted, haversine_km
 from ..operators.sequence import hour_bucket, latest_before, layout, previous_row
+from ..operators.spread import spread_join
 from ..operators.trips import ROUTE_COLUMNS, arrival_flag
 from . import sqltext as S
 from .base import distinct_present, feed_table, positioned, present, readable, routes_table, seconds_between
@@ -236,7 +237,7 @@ def trip_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per vehicle: time span, readings, distance driven, straight-line route length and arrival."""
     r = _readings(spark, folder)
     routes = routes_table(spark, folder)
-    legs = _with_legs(r, ["vehicleId"]).join(routes.select("vehicleId", *ROUTE_COLUMNS), "vehicleId", "left")
+    legs = spread_join(_with_legs(r, ["vehicleId"]), routes.select("vehicleId", *ROUTE_COLUMNS), "vehicleId", "left")
     agg = legs.groupBy("vehicleId").agg(
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),

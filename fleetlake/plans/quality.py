@@ -168,10 +168,11 @@ def partition_by_day(readings: DataFrame, target: str) -> None:
     """Write the table partitioned by the UTC date of its event time into the new folder ``target``.
 
     Rows without a time go to the NULL partition; implausible dates form
-    partitions of their own. A rerun writes a new folder and repoints readers
-    to it, so output is replaced rather than added to, and nothing is deleted.
+    partitions of their own. Each date is written by few tasks: as many as its
+    size calls for. A rerun writes a new folder; nothing is deleted.
     """
-    readings.withColumn("event_date", F.to_date("timestamp")).write.mode("errorifexists").partitionBy("event_date").parquet(target)
+    dated = readings.withColumn("event_date", F.to_date("timestamp")).hint("rebalance", "event_date")
+    dated.write.mode("errorifexists").partitionBy("event_date").parquet(target)
 
 
 def partition_landed_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import counted
+from ..operators.spread import spread_join
 from . import sqltext as S
 from .base import distinct_present, feed_table
 
@@ -128,7 +129,7 @@ def speed_anomalies(spark: SparkSession, folder: str, threshold: float = 3.0) ->
     """
     r = distinct_present(feed_table(spark, folder, "vehicle"), "vehicleId").where(counted("speed").isNotNull())
     stats = r.groupBy("vehicleId").agg(F.avg("speed").alias("mean"), F.stddev_pop("speed").alias("sd"))
-    j = r.join(stats, "vehicleId")
+    j = spread_join(r, stats, "vehicleId")
     flagged = j.where((F.col("sd") > 0) & (F.abs(F.col("speed") - F.col("mean")) > F.lit(threshold) * F.col("sd")))
     return flagged.select("id", "vehicleId", "timestamp", "speed", "mean", "sd", ((F.col("speed") - F.col("mean")) / F.col("sd")).alias("z"))
 

@@ -81,3 +81,7 @@ def test_running_sum_and_max(spark):
             if r[3] is not None:
                 best = r[3] if best is None else max(best, r[3])
     assert got == expected
+    day = F.date_trunc("day", F.col("_h"))
+    df = layout(df, ["k"], hour_bucket(), "_h")
+    out = running(df, ["k"], ["timestamp", "id"], "_h", {"m": F.col("v")}, how="max", inclusive=False, coarser=day)
+    assert {r.id: r.m for r in out.collect()} == expected
