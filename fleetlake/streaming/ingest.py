@@ -138,12 +138,14 @@ def ingest(
     topics: Topics | None = None,
     bounded: bool = True,
     delay: str = WATERMARK_DELAY,
+    trigger: str | None = None,
 ) -> IngestResult:
     """Run one landing query per feed, concurrently in this session, as one supervised job.
 
     Storage applies its own Hadoop settings (object-store roots only) before
     the queries start. A failure in any feed stops the others and fails the
-    job; a bounded run ends only when all of them have caught up.
+    job; a bounded run ends only when all of them have caught up. An unbounded
+    one lands a batch at each ``trigger`` interval, or as soon as it can.
     """
     topics = topics or Topics()
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -156,7 +158,7 @@ def ingest(
             topic = topics.for_feed(f.name)
             mapping[f.topic] = topic
             stream = read_feed(spark, source, f, topic, delay)
-            queries.append(land(stream, storage, topic, "availableNow" if bounded else None))
+            queries.append(land(stream, storage, topic, "availableNow" if bounded else trigger))
     except BaseException:
         for q in queries:
             q.stop()
