@@ -37,12 +37,24 @@ def decoded_stream(messages: DataFrame, key: str, keep: tuple[str, ...] = ()) ->
     return decode(messages.withColumnRenamed("timestamp", "broker_time"), key, keep=(*keep, "broker_time"))
 
 
-def clock_range(readings: DataFrame, slack: str = "1 day") -> tuple[dt.datetime, dt.datetime]:
-    """The times between which all but broken clocks lie: the middle 98 % of the readings and some slack."""
-    low, high = (F.percentile_approx("timestamp", p, 10000) for p in (0.01, 0.99))
-    gap = F.expr(f"INTERVAL {slack}")
-    found = readings.select((low - gap).alias("low"), (high + gap).alias("high")).first()
-    return found.low or dt.datetime(1970, 1, 1), found.high or dt.datetime(1970, 1, 1)
+def clock_range(readings: DataFrame, quiet_days: int = 180) -> tuple[dt.datetime, dt.datetime]:
+    """The first and last time of the fleet's readings, without those of broken clocks.
+
+    A clock is broken if more than ``quiet_days`` without any reading lie between it and
+    the period that holds the most readings. How few readings a time has doesn't matter.
+    """
+    month = F.floor(F.unix_micros("timestamp") / F.lit(30 * 86_400_000_000))
+    known = readings.where(F.col("timestamp").isNotNull()).select(month.alias("month"), F.unix_micros("timestamp").alias("t"))
+    spans = known.groupBy("month").agg(F.min("t").alias("low"), F.max("t").alias("high"), F.count("t").alias("n"))
+    periods: list[list[int]] = []
+    for _, low, high, n in sorted(spans.collect()):
+        if periods and low - periods[-1][1] <= quiet_days * 86_400_000_000:
+            periods[-1][1:] = high, periods[-1][2] + n
+        else:
+            periods.append([low, high, n])
+    low, high, _ = max(periods, key=lambda p: p[2], default=(0, 0, 0))
+    start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return start + dt.timedelta(microseconds=low), start + dt.timedelta(microseconds=high)
 
 
 def _run_change_table(spark: SparkSession, updates: DataFrame, keys: tuple[str, ...], purpose: str) -> st.ChangeTable:

@@ -261,7 +261,8 @@ def test_stream_cut_equals_table_cut_up_to_watermark(spark, scale):
     streamed = live.until_arrival_stream(spark, folder)
     readings = spark.read.parquet(os.path.join(folder, "vehicle_readings.parquet")).select(*VEHICLE.columns)
     routes = spark.read.parquet(os.path.join(folder, "routes.parquet"))
-    readings = readings.where(st.plausible_time(*live.clock_range(readings)))
+    # The clocks that work are all in these weeks.
+    readings = readings.where(F.col("timestamp").between(dt.datetime(2026, 4, 1), dt.datetime(2026, 4, 29)))
     last = readings.where(F.col("vehicleId").isNotNull()).agg(F.max("timestamp")).first()[0]
     assert last < dt.datetime(2026, 5, 15)
     watermark = last - dt.timedelta(minutes=2)
@@ -269,6 +270,17 @@ def test_stream_cut_equals_table_cut_up_to_watermark(spark, scale):
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(expected))
 
 
+def test_only_clocks_far_from_all_others_are_broken(spark):
+    """Made-up times: two quiet months, then busy days, and clocks that were reset or run a year ahead."""
+    quiet = [T0 + dt.timedelta(days=20 * i) for i in range(4)]
+    busy = [T0 + dt.timedelta(days=70, minutes=i) for i in range(2000)]
+    broken = [dt.datetime(1970, 1, 1, 5), T0 + dt.timedelta(days=365), T0 + dt.timedelta(days=435), None]
+    readings = spark.createDataFrame([(t,) for t in quiet + busy + broken], "timestamp timestamp")
+    kept = readings.where(st.plausible_time(*live.clock_range(readings)))
+    assert sorted(r[0] for r in kept.collect()) == quiet + busy
+    assert readings.where("false").where(st.plausible_time(*live.clock_range(readings.where("false")))).count() == 0
+
+
 def broker_order(spark, scale, topics, batches=8):
     """The topics' messages as a stream of several micro-batches in broker order."""
     root = scratch()
