@@ -9,14 +9,17 @@ strings inside their first ``length`` bytes. Suffixes that start alike have the
 same anchor, and neighbouring suffixes mostly share theirs, so a shard holds short
 slices of text, each for a run of suffixes.
 
-1. All anchors are counted. Two tables of fixed size mark those that repeat, and of
-   these the ones whose slices differ; anchors that don't repeat, most of the
-   corpus, can't hold a repeated string.
+1. All anchors are counted. Three tables of fixed size mark those that repeat, of
+   these the ones whose slices differ, and of these the crowded ones, with too many
+   slices for one task; anchors that don't repeat, most of the corpus, can't hold a
+   repeated string.
 2. Slices with a repeated anchor are grouped by a 128-bit hash. Of equal slices, all
    but the first go whole. Inside a copied passage all slices are equal, so their
    bytes are never sent anywhere.
 3. The suffixes of an anchor's different slices, at the edges of copied passages, are
    sorted; of neighbours that agree in ``length`` bytes, all but the earliest are marked.
+   A crowded anchor, such as a common phrase in ever new surroundings, isn't sorted in
+   one place: each of its suffixes becomes a slice of its own and goes through step 2.
 4. Each document's marks are joined with its text and its bytes removed.
 """
 
@@ -40,6 +43,8 @@ ANCHOR = 24
 TABLE_BITS, SLICES = 28, 64
 #: Suffixes in one slice, and suffixes sorted together, at most.
 LONGEST_RUN, SORTED_AT_ONCE = 4096, 1 << 18
+#: Slices of an anchor that one task compares, at most.
+CROWDED = 4096
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,7 +88,7 @@ def slices(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """Two rows of bits, one for each value of an anchor's first ``TABLE_BITS`` bits: repeated, and with different slices."""
+    """Three rows of bits, one for each value of an anchor's first ``TABLE_BITS`` bits: repeated, with different slices, crowded."""
     size = 1 << TABLE_BITS - 6
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,34 +100,38 @@ def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
                 stop = start + run + length - 1
                 hashes = np.array([digest(text[a:b]) for a, b in zip(start.tolist(), stop.tolist())], np.uint64).astype(np.uint32).view(np.int32)
                 anchor = (anchor.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
-                # A slice that has its anchor twice may repeat itself, so it counts as two different ones.
-                found += [(anchor, hashes), (anchor[twice], ~hashes[twice])]
+                # A slice that has its anchor twice may repeat itself, so it counts as two different ones,
+                # and as more if it is longer than a slice with one anchor can be.
+                again = np.repeat(np.flatnonzero(twice), run[twice] // (length - ANCHOR + 1) + 1)
+                found += [(anchor, hashes), (anchor[again], ~hashes[again])]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["place", "hash"])
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made: dict[int, np.ndarray] = {}
         for batch in batches:
-            at, varied = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            at, varied, crowded = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             for part in np.unique(at // size):
-                table = made.setdefault(int(part), np.zeros((2, size), bool))
+                table = made.setdefault(int(part), np.zeros((3, size), bool))
                 here = at // size == part
                 table[0, at[here] % size] = True
                 table[1, at[here & varied] % size] = True
+                table[2, at[here & crowded] % size] = True
         rows = [pa.array(list(made), pa.int64()), pa.array([np.packbits(t, axis=1).tobytes() for t in made.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(rows, ["part", "bits"])
 
     counted = docs.select("_text").mapInArrow(anchors, "place int, hash int").groupBy("place")
     repeated = counted.agg(F.count(F.lit(1)).alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high")).where("n > 1")
-    marked = repeated.select("place", (F.col("low") != F.col("high")).alias("varied"))
-    tables = np.zeros((2, SLICES, size // 8), np.uint8)
+    varied = F.col("low") != F.col("high")
+    marked = repeated.select("place", varied.alias("varied"), (varied & (F.col("n") > CROWDED)).alias("crowded"))
+    tables = np.zeros((3, SLICES, size // 8), np.uint8)
     dealt = marked.repartition(SLICES, F.floor(F.col("place") / size))
     for row in dealt.mapInArrow(bits, "part long, bits binary").toLocalIterator():
-        tables[:, row.part] |= np.frombuffer(row.bits, np.uint8).reshape(2, -1)
-    return tables.reshape(2, -1)
+        tables[:, row.part] |= np.frombuffer(row.bits, np.uint8).reshape(3, -1)
+    return tables.reshape(3, -1)
 
 
 def _marked_slices(docs: DataFrame, tables: np.ndarray, length: int) -> DataFrame:
-    """``digest, anchor, slice, doc, tie, start, run`` of every slice whose anchor may repeat.
+    """``digest, anchor, crowded, slice, doc, tie, start, run`` of every slice whose anchor may repeat.
 
     ``anchor`` and ``slice`` are null where all slices of the anchor are equal.
     """
@@ -134,7 +143,7 @@ def _marked_slices(docs: DataFrame, tables: np.ndarray, length: int) -> DataFram
         return (table[place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, varied = np.frombuffer(zstandard.ZstdDecompressor().decompress(shared.value), np.uint8).reshape(2, -1)
+        repeated, varied, crowded = np.frombuffer(zstandard.ZstdDecompressor().decompress(shared.value), np.uint8).reshape(3, -1)
         for batch in batches:
             for doc, tie, text in zip(*(c.to_pylist() for c in batch.columns)):
                 anchor, start, size, _ = slices(text or b"", length)
@@ -147,17 +156,38 @@ def _marked_slices(docs: DataFrame, tables: np.ndarray, length: int) -> DataFram
                 columns = [
                     pa.array([xxhash.xxh3_128_digest(p) for p in parts], pa.binary()),
                     pa.array(anchor, mask=equal),
+                    pa.array(marked(crowded, anchor)),
                     pa.array(np.array(parts, object), pa.binary(), mask=equal),
                     *(pa.array(np.full(len(parts), x, np.int64)) for x in (doc, tie)),
                     pa.array(start),
                     pa.array(size),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["digest", "anchor", "slice", "doc", "tie", "start", "run"])
+                yield pa.RecordBatch.from_arrays(columns, ["digest", "anchor", "crowded", "slice", "doc", "tie", "start", "run"])
 
-    kinds = "digest binary, anchor long, slice binary, doc long, tie long, start long, run long"
+    kinds = "digest binary, anchor long, crowded boolean, slice binary, doc long, tie long, start long, run long"
     return docs.select("_doc", "_tie", "_text").mapInArrow(run, kinds)
 
 
+def _single_suffixes(firsts: DataFrame, length: int) -> DataFrame:
+    """``digest, doc, tie, start, run``: each suffix of the slices, cut to ``length`` bytes, as a slice of its own."""
+
+    def suffixes(held: list[tuple]) -> pa.RecordBatch:
+        sizes = [len(r[0]) - length + 1 for r in held]
+        digests = [xxhash.xxh3_128_digest(r[0][i : i + length]) for r, n in zip(held, sizes) for i in range(n)]
+        doc, tie, start = (np.repeat(np.array(c, np.int64), sizes) for c in list(zip(*held))[1:])
+        start += np.concatenate([np.arange(n) for n in sizes])
+        columns = [pa.array(digests, pa.binary()), *map(pa.array, (doc, tie, start, np.ones(len(start), np.int64)))]
+        return pa.RecordBatch.from_arrays(columns, ["digest", "doc", "tie", "start", "run"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(zip(*(c.to_pylist() for c in batch.columns)))
+            for at in range(0, len(rows), 100):
+                yield suffixes(rows[at : at + 100])
+
+    return firsts.select("slice", "doc", "tie", "start").mapInArrow(run, "digest binary, doc long, tie long, start long, run long")
+
+
 def repeated_suffixes(parts: list[bytes], order: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
     """Slice and place of each suffix whose first ``length`` bytes also start an earlier one.
 
@@ -250,11 +280,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = written(_marked_slices(keyed, _repeated_anchors(keyed, length), length), "slices")
     first = F.min(F.struct("doc", "tie", "start")).alias("first")
     # Dealt by anchor at once, since equal slices and those to compare with them have the same one.
-    differing = found.where("slice IS NOT NULL").select("anchor", "slice", "doc", "tie", "start").repartition("anchor")
+    differing = found.where("slice IS NOT NULL AND NOT crowded").select("anchor", "slice", "doc", "tie", "start").repartition("anchor")
     firsts = differing.groupBy("anchor", "slice").agg(first).select("anchor", "slice", "first.*")
     edges = firsts.sortWithinPartitions("anchor").mapInArrow(_compare(length), "doc long, tie long, start long, stop long")
-    places = found.groupBy("digest").agg(first)
-    later = found.select("digest", "doc", "tie", "start", "run").join(places, "digest").where(F.struct("doc", "tie", "start") != F.col("first"))
+    # Dealt by digest, so that no task holds a crowded anchor.
+    crowd = found.where("slice IS NOT NULL AND crowded").groupBy("digest").agg(first, F.first("slice").alias("slice"))
+    whole = found.select("digest", "doc", "tie", "start", "run")
+    whole = whole.unionByName(_single_suffixes(crowd.select("slice", "first.*"), length))
+    places = whole.groupBy("digest").agg(first)
+    later = whole.join(places, "digest").where(F.struct("doc", "tie", "start") != F.col("first"))
     marks = edges.unionByName(later.select("doc", "tie", "start", (F.col("start") + F.col("run") + length - 1).alias("stop")))
     by_doc = marks.groupBy("doc", "tie").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
     # One list holds both ends, so that they stay in step.

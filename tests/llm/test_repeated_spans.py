@@ -46,6 +46,37 @@ def test_made_up_copies_and_passages(spark, monkeypatch, at_once):
     assert found == sorted(((i, *want[i, t.encode()]) for i, t in rows), key=repr)
 
 
+def test_a_common_phrase_in_ever_new_surroundings(spark, monkeypatch):
+    """No task compares all slices around the phrase, and the copies among them are still found."""
+    monkeypatch.setattr(repeated_spans, "CROWDED", 20)
+    compared = []
+    compare = repeated_spans._compare
+    monkeypatch.setattr(repeated_spans, "_compare", lambda length: compared.append(_counted(compare(length), sizes)) or compared[-1])
+    rng = random.Random(5)
+    sizes = spark.sparkContext.accumulator(0)
+    word = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    phrase = word(60)
+    texts = [word(150) + phrase + word(150) for _ in range(200)]
+    texts += [word(30) + t[120:250] + word(30) for t in texts[:20]] + ["xy" * 5000]
+    rows = list(enumerate(texts))
+    want = _plain([(i, t.encode()) for i, t in rows], 100)
+    assert sum(v[1] for v in want.values()) > 20 * 130
+    assert _found(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)) == sorted(((i, *want[i, t.encode()]) for i, t in rows), key=repr)
+    assert compared and sizes.value < 200
+
+
+def _counted(run, sizes):
+    def counted(batches):
+        def seen():
+            for batch in batches:
+                sizes.add(batch.num_rows)
+                yield batch
+
+        return run(seen())
+
+    return counted
+
+
 def test_long_runs_are_cut(monkeypatch):
     monkeypatch.setattr(repeated_spans, "LONGEST_RUN", 7)
     text = b"abcabcabc" * 40 + bytes(range(200))
