@@ -6,6 +6,10 @@ value is replaced by the image of a keyed Feistel permutation of its own format,
 so the text keeps its length and a card number still has a right check digit. The
 permutation depends on the key and the kind of value alone: equal values have
 equal pseudonyms in all documents, and different values different ones.
+
+A date with slashes is read as month/day/year if the calendar has such a day, and
+else as day/month/year: 05/12/1985 is 12 May, 25/12/1985 is 25 December. Its
+pseudonym is written so that the same rule reads it.
 """
 
 from __future__ import annotations
@@ -142,10 +146,17 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str, form: str) -> Column:
-    n = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    day = F.try_to_timestamp(value, F.lit(form)).cast("date")
+    day_first = F.lit(False)
+    if form == "MM/dd/yyyy":
+        day_first = day.isNull()
+        day = F.coalesce(day, F.try_to_timestamp(value, F.lit("dd/MM/yyyy")).cast("date"))
+    n = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
     a, b = DAY_FACTORS
     left, right = permute_pair(F.floor(n / b), n % b, key, "date", DAY_FACTORS)
-    image = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (left * b + right).cast("int")), form)
+    new = F.date_add(F.lit(FIRST_DAY).cast("date"), (left * b + right).cast("int"))
+    # A day up to the 12th would be read as a month.
+    image = F.when(day_first & (F.dayofmonth(new) > 12), F.date_format(new, "dd/MM/yyyy")).otherwise(F.date_format(new, form))
     return F.when(n.between(0, a * b - 1), image).otherwise(value)
 
 
