@@ -25,10 +25,11 @@ DIGITS = "0123456789"
 LETTERS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63})+"
-#: A labelled key, token or password: 16 or more characters, a digit among them.
+#: A labelled key, token or password of any length: parts joined by dots, one of them
+#: of 16 or more characters, and a digit somewhere.
 SECRET = (
-    r"(?<![\w+/-])(?=[\w+/-]{16})(?=[A-Za-z_+/-]{0,64}\d)"
-    r"(?<=(?i:token|secret|password|passwd|key)[\s\"']{0,3}[=:][\s\"']{0,3})[\w+/-]{16,512}+"
+    r"(?<![\w+/-])(?=[\w+/.-]{16})(?<=(?i:token|secret|password|passwd|key)[\s\"']{0,3}[=:][\s\"']{0,3})"
+    r"(?=[A-Za-z_+/.-]*+\d)(?=(?:[\w+/-]{1,15}\.)*+[\w+/-]{16})[\w+/-]++(?:\.[\w+/-]++)*+"
 )
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATES = {
@@ -67,8 +68,11 @@ def permute_text(value: Column, key: str, kind: str, alphabets: tuple[str, ...])
     def mixed(own: Column, other: Column, i: Column) -> Column:
         stream = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), i.cast("string"), other), 256)
 
-        def moved(c: Column, at: Column) -> Column:
-            step = F.conv(F.substr(stream, (at * 4) % 60 + 1, F.lit(4)), 16, 10).cast("int")
+        def moved(c: Column, at: Column, first: Column) -> Column:
+            # A hash has steps for 15 characters; used again, a token's known header would give away the rest.
+            later = F.sha2(F.concat_ws("|", first, F.floor(at / 15).cast("string")), 256)
+            steps = F.when(at < 15, first).otherwise(later)
+            step = F.conv(F.substr(steps, (at * 4) % 60 + 1, F.lit(4)), 16, 10).cast("int")
             found = c
             for letters in alphabets:
                 place = F.instr(F.lit(letters), c)
@@ -76,7 +80,9 @@ def permute_text(value: Column, key: str, kind: str, alphabets: tuple[str, ...])
                 found = F.when((c != "") & (place > 0), new).otherwise(found)
             return found
 
-        return F.array_join(F.transform(F.split(own, ""), moved), "")
+        # As an array's only element, the hash of the other half is computed once, not for each character.
+        moves = lambda first: F.array_join(F.transform(F.split(own, ""), lambda c, at: moved(c, at, first)), "")
+        return F.transform(F.array(stream), moves)[0]
 
     half = F.floor(F.length(value) / 2).cast("int")
     end = _rounds(F.substr(value, F.lit(1), half), F.substr(value, half + 1), mixed)
