@@ -4,7 +4,9 @@ Each block of text passes points for its length and commas to the container it
 stands in and, in part, to the containers around that. A container's score is
 discounted by the share of its text that is links. The best container and those
 of its siblings that score well are kept; menus, page headers, footers, sidebars,
-notices, adverts, forms and reader comments are left out wherever they stand.
+notices, adverts, forms and reader comments are left out wherever they stand. An
+element that only its name marks as such stays if it holds the page's article or
+most of its text, as a wrapper called "content-sidebar-wrap" does.
 """
 
 from __future__ import annotations
@@ -39,6 +41,10 @@ SIDE_WORDS = re.compile(
     r"|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget|alert|contentinfo|complementary)(?=$|[\s_-]|s\b)",
     re.I,
 )
+#: Of these, the words for parts that may well have more text than a short article.
+WORDY = re.compile(r"(?:^|[\s_-])(?:ad|advert|comment|consent|cookie|disqus|footer|gdpr|notice|promo|related|replies|sponsor|contentinfo)", re.I)
+#: The share of a page's text beyond which an element stays in spite of its name, and the same for wordy parts.
+MOST, NEARLY_ALL = 0.5, 0.9
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 #: An opening tag ends an open element of these, unless one of the second set is open inside.
@@ -61,6 +67,8 @@ class Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.out = [0], ["html"], [False]
+        #: Elements with a side word in their name, and whether it is a wordy one.
+        self.side: dict[int, bool] = {}
         self.blocks: list[tuple[int, str, int]] = []
         self._open, self._count = [0], Counter()
         self._text: list[str] = []
@@ -119,9 +127,11 @@ class Page:
         out = self.out[inside] or name in LEFT_OUT
         if name == "header":
             out = out or not any(self._count[x] for x in WHOLE_PAGE)
-        if not out and attributes and name not in ("html", "body", *WHOLE_PAGE):
+        if not out and attributes and name not in ("html", "body"):
             named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-            out = bool(SIDE_WORDS.search(named) or HIDDEN.search(attributes))
+            if SIDE_WORDS.search(named):
+                self.side[len(self.tag)] = bool(WORDY.search(named))
+            out = name not in WHOLE_PAGE and bool(HIDDEN.search(attributes))
         self.parent.append(inside)
         self.tag.append(name)
         self.out.append(out)
@@ -150,9 +160,46 @@ class Page:
             node = self.parent[node]
         return node
 
+    def _within(self, nodes: set[int]) -> list[bool]:
+        """For each node, whether it is left out, as one of ``nodes`` or inside one."""
+        out = self.out[:]
+        for node in range(1, len(out)):
+            out[node] = out[node] or node in nodes or out[self.parent[node]]
+        return out
+
+    def _prose(self, out: list[bool]) -> list[int]:
+        """For each node, the characters in it that are neither links, headings nor left out."""
+        chars = [0] * len(self.tag)
+        for node, text, linked in self.blocks:
+            if not out[node] and self.tag[node] not in HEADINGS:
+                chars[node] += len(text) - linked
+        for node in range(len(chars) - 1, 0, -1):
+            chars[self.parent[node]] += chars[node]
+        return chars
+
+    def _left_out(self) -> list[bool]:
+        """For each node, whether it is left out, once wrappers of the page's text are told from side parts."""
+        side = {n for n in self.side if self.tag[n] not in WHOLE_PAGE}
+        if not side:
+            return self.out
+        out, prose = self._within(side), self._prose(self.out)
+        # An article named as a comment or advert isn't the page's.
+        named = [n for n, t in enumerate(self.tag) if prose[n] and (t == "main" or t == "article" and n not in self.side)]
+        named = [n for n in named if self.tag[n] == "main"] or named
+        if named and all(out[n] for n in named):
+            node = max(named, key=prose.__getitem__)
+            if self.tag[node] == "main" or prose[node] > self._prose(out)[0]:
+                while node:
+                    side.discard(node)
+                    node = self.parent[node]
+        side -= {n for n in side if self.side[n] and prose[n] > NEARLY_ALL * prose[0]}
+        prose = self._prose(self._within({n for n in side if self.side[n]}))
+        return self._within({n for n in side if self.side[n] or prose[n] <= MOST * prose[0]})
+
     def main_text(self) -> str:
         """The kept blocks in page order, joined by an empty line."""
-        blocks = [b for b in self.blocks if not self.out[b[0]]]
+        out = self._left_out()
+        blocks = [b for b in self.blocks if not out[b[0]]]
         score, chars, links = ([0.0] * len(self.tag) for _ in range(3))
         for node, text, linked in blocks:
             chars[node] += len(text)

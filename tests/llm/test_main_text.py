@@ -17,6 +17,20 @@ PAGES = {
     "links": ("<div><ul>" + "<li><a href=x>{0}</a>" * 9 + "</ul></div><div><p>{1}<p>{2}</div>", [1, 2]),
     "inside": ("<main><section><p>{0}</p></section><form><p>{1}</p></form><section><p>{2}</p><div hidden>{3}</div></section></main>", [0, 2]),
     "scripts": ("<script>'<p>{0}</p>'</script><style>{1}</style><!-- <p>{2}</p> --><p>{3}</p>", [3]),
+    "wrapper": (
+        "<div class='content-sidebar-wrap'><main><div class='content has-sidebar'><p>{0}<p>{1}</div></main>"
+        "<div class=sidebar><p>{2}</div></div>",
+        [0, 1],
+    ),
+    "wrapped article": ("<p>{0}</p><div class='no-comments'><article><p>{1}<p>{2}</article></div>", [1, 2]),
+    "wrapper inside": ("<article><div class='content has-sidebar'><p>{0}<p>{1}<div class=sidebar><p>{2}</div></div></article>", [0, 1]),
+    "plain wrapper": ("<div class='header-content'><p>{0}<p>{1}<p>{2}</div><div class=cookie-notice><p>{3}</div>", [0, 1, 2]),
+    "ad-free": ("<div class='content ad-free'><p>{0}<p>{1}</div>", [0, 1]),
+    "long comments": (
+        "<article><p>{0}</article><div id=comments><article class=comment><p>{1}<p>{2}</article><article><p>{3}<p>{4}</article></div>",
+        [0],
+    ),
+    "long notice": ("<div class=cookie-consent><p>{1}<p>{2}<p>{3}</div><div><p>{0}</div>", [0]),
     "beside": ("<div><p>{0}</p><ul><li>{1}<li>{2}</ul></div>", [0, 1, 2]),
 }
 
