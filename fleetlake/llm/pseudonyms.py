@@ -24,7 +24,7 @@ ROUNDS = 8
 DIGITS = "0123456789"
 LETTERS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63})+"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63}+)++"
 #: A labelled key, token or password of any length: parts joined by dots, one of them
 #: of 16 or more characters, and a digit somewhere.
 SECRET = (

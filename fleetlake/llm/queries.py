@@ -13,6 +13,7 @@ from ..sources.tables import load
 from .exact_dedup import mark_copies
 from .language import identify, train
 from .main_text import extract_main_text
+from .mixing import mix
 from .packing import pack_documents
 from .pieces import round_trip
 from .pseudonyms import pseudonymise
@@ -87,3 +88,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = load(spark, folder, "pages")
     found = extract_main_text(pages.select(F.struct("page_id", "url").alias("row"), "html"), "row", "html")
     return found.select("row.*", "text", "n_chars")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document, sources weighing 5, 2 and 1 in turn."""
+    return mix(load(spark, folder, "documents"), weights=(5, 2, 1), most_repeats=3)
