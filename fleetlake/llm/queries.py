@@ -22,6 +22,7 @@ from .repeated_spans import remove_repeats
 from .simhash import near_duplicates
 from .texts import vocabulary_path
 from .token_counts import count_tokens
+from .whitening import fit_whitening, whiten
 
 #: A document with more tokens doesn't fit the context it is meant for.
 TOKEN_LIMIT = 512
@@ -93,3 +94,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from each document, sources weighing 5, 2 and 1 in turn."""
     return mix(load(spark, folder, "documents"), weights=(5, 2, 1), most_repeats=3)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions in which the distinct ones vary most, each at unit variance."""
+    vectors = load(spark, folder, "embeddings")
+    return whiten(vectors, fit_whitening(vectors, components=4))
