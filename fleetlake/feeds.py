@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-_COMMON = [
+#: The columns that every record starts with.
+COMMON_FIELDS = [
     T.StructField("id", T.StringType(), True),
     T.StructField("vehicleId", T.StringType(), True),
     T.StructField("timestamp", T.TimestampType(), True),
@@ -20,7 +21,7 @@ _COMMON = [
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType(_COMMON + [T.StructField(n, t, True) for n, t in fields])
+    return T.StructType(COMMON_FIELDS + [T.StructField(n, t, True) for n, t in fields])
 
 
 @dataclass(frozen=True)
@@ -133,6 +134,9 @@ def _all_fields() -> T.StructType:
 # Every field of the five feeds, in first-seen order; each name has one type across feeds.
 ALL_FIELDS: T.StructType = _all_fields()
 
+# Reads records of any feed; a feed's own columns are those that its schema names.
+ANY_FEED = Feed("any", "", "", ALL_FIELDS)
+
 # Broker envelope of one topic record, as a Kafka source delivers it.
 MESSAGE_SCHEMA = T.StructType(
     [

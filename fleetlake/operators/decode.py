@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..feeds import TOPICS, Feed, feed
+from ..feeds import ANY_FEED, TOPICS, Feed, feed
 from ..functions.text import one_json_value, utf8_text
 
 CORRUPT = "_corrupt_record"
@@ -51,6 +51,8 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 # What Spark's reader takes more freely than the landing rule: a time of day alone (it adds
 # today's date) and numbers written as text. Epoch seconds with a fraction it does not take.
 _TIME_OF_DAY = r'''("timestamp"\s*:\s*)"\s*[Tt]?\d{1,2}:[^"]*"'''
+# Text without inner braces is one JSON object or no valid JSON, which the reader finds out itself.
+_FLAT_OBJECT = r"^\s*+\{[^{}]*+\}\s*+$"
 _EPOCH_FRACTION = r'''("timestamp"\s*:\s*-?\d+)(\.\d+)(?=\s*[,}])'''
 
 
@@ -61,7 +63,7 @@ def _strict(text: Column, f: Feed) -> Column:
     plain = F.regexp_replace(F.regexp_replace(text, _TIME_OF_DAY, '$1"no date"'), named, '$1"text"')
     plain = F.regexp_replace(plain, _EPOCH_FRACTION, "$1")
     rare = text.rlike(f"{_TIME_OF_DAY}|{_EPOCH_FRACTION}|{named}")
-    return F.when(one_json_value(text), F.when(rare, plain).otherwise(text))
+    return F.when(text.rlike(_FLAT_OBJECT) | one_json_value(text), F.when(rare, plain).otherwise(text))
 
 
 def _with_fraction(time: Column, text: Column) -> Column:
@@ -71,14 +73,19 @@ def _with_fraction(time: Column, text: Column) -> Column:
     return F.when(text.rlike(_EPOCH_FRACTION), F.timestamp_micros(F.unix_micros(time) + sign * digits)).otherwise(time)
 
 
-def decoded_struct(value: Column, f: Feed, flag: bool = False) -> Column:
-    """The value parsed against the feed schema as one struct column.
+def _parsed(strict: Column, f: Feed, flag: bool = False) -> Column:
+    """Text from ``_strict`` parsed against the feed schema as one struct column.
 
     With ``flag`` the struct also holds ``_corrupt_record``, the raw text of a
     record the reader had to repair or could not read.
     """
     schema = _with_corrupt(f.schema) if flag else f.schema
-    return F.from_json(_strict(value.cast("string"), f), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(strict, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
+
+
+def _repaired(text: Column, f: Feed) -> Column:
+    """True if the reader had to repair a record of the feed or could not read it."""
+    return _parsed(_strict(text, f), f, True).getField(CORRUPT).isNotNull()
 
 
 def decode(messages: DataFrame, key: str | Feed, keep: tuple[str, ...] | list[str] = (), flag: bool = False) -> DataFrame:
@@ -90,22 +97,58 @@ def decode(messages: DataFrame, key: str | Feed, keep: tuple[str, ...] | list[st
     for missing, unknown or wrong-case keys.
     """
     f = feed(key)
-    parsed = messages.select(*keep, decoded_struct(F.col("value"), f, flag).alias("_d"), F.col("value").alias("_v"))
-    text = F.col("_v").cast("string")
+    parsed = _with_struct(messages.select(*keep, F.col("value").cast("string").alias("_text")), f, flag)
+    fields = _fields(f)
+    if flag:
+        fields["corrupt"] = _faulty(F.lit(True))
+    return parsed.select(*keep, *[c.alias(name) for name, c in fields.items()])
+
+
+def _with_struct(texts: DataFrame, f: Feed, flag: bool) -> DataFrame:
+    """The rows with their ``_text`` made strict as ``_s``, and that parsed as ``_d``."""
+    return texts.withColumn("_s", _strict(F.col("_text"), f)).withColumn("_d", _parsed(F.col("_s"), f, flag))
+
+
+def _fields(f: Feed) -> dict[str, Column]:
     fields = {c: F.col(f"_d.{c}") for c in f.columns}
-    fields["timestamp"] = _with_fraction(fields["timestamp"], text)
-    cols = [c.alias(name) for name, c in fields.items()]
+    return fields | {"timestamp": _with_fraction(fields["timestamp"], F.col("_text"))}
+
+
+def _faulty(own_fault: Column) -> Column:
+    """True for a text that says something but is not one JSON value, or in which the reader found
+    a fault that is the feed's own."""
+    fault = F.col("_s").isNull() | (F.col(f"_d.{CORRUPT}").isNotNull() & own_fault)
+    return F.coalesce(fault & ~F.col("_text").rlike(r"^\s*(?:null)?\s*$"), F.lit(False))
+
+
+def decode_topics(messages: DataFrame, keep: tuple[str, ...] | list[str] = (), flag: bool = False, topics: dict[str, str] | None = None) -> DataFrame:
+    """Messages of several topics decoded in one pass: the kept columns, then every field of the feeds.
+
+    A message has values in its own feed's columns only, the same as :func:`decode` gives. ``topics`` maps
+    the feeds' default topics to the names in use. Messages of other topics have no values. ``flag``
+    adds ``corrupt``: all records are read against one schema, and only one in which that finds a fault is read
+    again against its feed's own, since the fault may lie in a field that the feed does not have.
+    """
+    names = {t: t for t in TOPICS} | (topics or {})
+    texts = messages.select(*keep, F.col("topic").alias("_topic"), F.col("value").cast("string").alias("_text"))
+    parsed = _with_struct(texts, ANY_FEED, flag)
+    fields = {}
+    for name, value in _fields(ANY_FEED).items():
+        owners = [names[t] for t in TOPICS if name in feed(t).columns]
+        fields[name] = F.when(F.col("_topic").isin(owners), value)
     if flag:
-        nothing = text.isNull() | text.rlike(r"^\s*(?:null)?\s*$")
-        corrupt = ~nothing & (F.col(f"_d.{CORRUPT}").isNotNull() | ~one_json_value(text))
-        cols.append(corrupt.alias("corrupt"))
-    return parsed.select(*keep, *cols)
+        own = F.lit(False)
+        for t in TOPICS:
+            own = F.when(F.col("_topic") == names[t], _repaired(F.col("_text"), feed(t))).otherwise(own)
+        fields["corrupt"] = _faulty(own)
+    return parsed.select(*keep, *[c.alias(name) for name, c in fields.items()])
 
 
 def event_time(value: Column) -> Column:
     """Only the event ``timestamp`` of a record, decoded by the same rule as whole rows."""
     text = value.cast("string")
-    return _with_fraction(F.from_json(_strict(text, feed("gps")), "timestamp timestamp").getField("timestamp"), text)
+    read = F.from_json(_strict(text, feed("gps")), "timestamp timestamp", {"allowSingleQuotes": "false"})
+    return _with_fraction(read.getField("timestamp"), text)
 
 
 def decoded_vehicle_id(value: Column) -> Column:
@@ -121,8 +164,8 @@ def _object_map(raw: Column) -> Column:
 QUARANTINE_REASONS = ("unknown_topic", "tombstone", "empty", "not_json", "not_object", "missing_key", "wrong_type")
 
 
-def quarantine_reason(messages: DataFrame, topics: tuple[str, ...] = TOPICS) -> DataFrame:
-    """Add ``reason``: the first fault of the message, NULL when it yields a usable record.
+def first_fault(topics: tuple[str, ...] = TOPICS) -> Column:
+    """The first fault of a message (columns ``topic`` and ``value``), NULL when it yields a usable record.
 
     Faults in order: unknown_topic, tombstone, empty (only white space),
     not_json (invalid UTF-8 or not JSON), not_object, missing_key (id,
@@ -137,8 +180,8 @@ def quarantine_reason(messages: DataFrame, topics: tuple[str, ...] = TOPICS) ->
         missing = missing | F.try_element_at(obj, F.lit(k)).isNull()
     corrupt = F.lit(False)
     for t in topics:
-        corrupt = F.when(F.col("topic") == t, decoded_struct(F.col("value"), feed(t), True).getField(CORRUPT).isNotNull()).otherwise(corrupt)
-    reason = (
+        corrupt = F.when(F.col("topic") == t, _repaired(raw, feed(t))).otherwise(corrupt)
+    return (
         F.when(~F.col("topic").isin(list(topics)) | F.col("topic").isNull(), "unknown_topic")
         .when(F.col("value").isNull(), "tombstone")
         .when(raw.rlike(r"^\s*$"), "empty")
@@ -147,7 +190,11 @@ def quarantine_reason(messages: DataFrame, topics: tuple[str, ...] = TOPICS) ->
         .when(missing, "missing_key")
         .when(corrupt, "wrong_type")
     )
-    return messages.withColumn("reason", reason)
+
+
+def quarantine_reason(messages: DataFrame, topics: tuple[str, ...] = TOPICS) -> DataFrame:
+    """The messages with ``reason``, their first fault."""
+    return messages.withColumn("reason", first_fault(topics))
 
 
 def unknown_fields(messages: DataFrame, topics: tuple[str, ...] = TOPICS) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from ..feeds import VEHICLE, feed
 from ..functions import VEHICLE_ID_PATTERN, latitude, longitude, valid_vehicle_id
-from ..session import new_run_dir
+from ..session import job_table, new_run_dir
+from ..sources.versions import VersionedTable
 from . import sqltext as S
 from .base import all_null, feed_table
 
@@ -134,53 +135,53 @@ def _path_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
-def compact(spark: SparkSession, source: str, target: str, key: str, target_file_bytes: int = 256 * 1024 * 1024) -> DataFrame:
-    """Rewrite a landed feed table into about ``size / target_file_bytes`` files at ``target``.
+def compact(spark: SparkSession, source: str, table: VersionedTable, key: str, target_file_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+    """Rewrite a landed feed table into about ``size / target_file_bytes`` files, the new version of ``table``.
 
     The source is read through Spark, which honours a streaming sink's commit
-    log, so only committed files are read. The new files become visible only
-    when the write job commits; point readers at ``target`` afterwards. Rows
-    are copied unchanged (repeats and all-NULL rows included), and the row
-    counts before and after are checked.
+    log, so only committed files are read. Rows are copied unchanged (repeats and
+    all-NULL rows included). Readers switch to the new files in one step, after the row
+    counts before and after have been found equal.
     """
     f = feed(key)
     df = spark.read.schema(f.schema).parquet(source)
     files = max(1, -(-_path_bytes(spark, source) // target_file_bytes))
-    before = df.count()
-    df.coalesce(files).write.mode("errorifexists").parquet(target)
-    out = spark.read.schema(f.schema).parquet(target)
-    after = out.count()
+    staged = table.stage(df.coalesce(files), f.topic)
+    before, after = df.count(), table.read_parts(staged, f.schema).count()
     if before != after:
         raise RuntimeError(f"compaction changed the row count: {before} -> {after}")
-    return out
+    table.replace(staged, f.topic)
+    return table.read(f.schema, f.topic)
 
 
 def compact_landed_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the landed vehicle table into fewer, larger files; the same multiset of rows."""
     source = f"{folder.rstrip('/')}/{VEHICLE.table}.parquet"
-    return compact(spark, source, new_run_dir(spark, "compacted-vehicle-readings"), "vehicle")
+    return compact(spark, source, VersionedTable(spark, job_table(spark, "compacted-feeds")), "vehicle")
 
 
 COMPACT_LANDED_FEED_SQL = f"SELECT * FROM ({V})"
 
 
-def partition_by_day(readings: DataFrame, target: str) -> None:
-    """Write the table partitioned by the UTC date of its event time into the new folder ``target``.
+DATED_READINGS = T.StructType([*VEHICLE.schema.fields, T.StructField("event_date", T.DateType(), True)])
+
+
+def partition_by_day(readings: DataFrame, table: VersionedTable) -> None:
+    """Make the readings, partitioned by the UTC date of their event time, the new version of ``table``.
 
     Rows without a time go to the NULL partition; implausible dates form
     partitions of their own. Each date is written by few tasks: as many as its
-    size calls for. A rerun writes a new folder; nothing is deleted.
+    size calls for. A rerun replaces what the table held.
     """
     dated = readings.withColumn("event_date", F.to_date("timestamp")).hint("rebalance", "event_date")
-    dated.write.mode("errorifexists").partitionBy("event_date").parquet(target)
+    table.replace(table.stage(dated, VEHICLE.topic, by=("event_date",)))
 
 
 def partition_landed_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Re-export the landed vehicle table partitioned by event date; read back with ``event_date``."""
-    target = new_run_dir(spark, "vehicle-readings-by-day")
-    partition_by_day(feed_table(spark, folder, "vehicle"), target)
-    schema = T.StructType(VEHICLE.schema.fields + [T.StructField("event_date", T.DateType(), True)])
-    return spark.read.schema(schema).parquet(target)
+    table = VersionedTable(spark, job_table(spark, "readings-by-day"))
+    partition_by_day(feed_table(spark, folder, "vehicle"), table)
+    return table.read(DATED_READINGS)
 
 
 PARTITION_LANDED_BY_DAY_SQL = f"SELECT *, CAST(timestamp AS DATE) AS event_date FROM ({V})"

@@ -52,6 +52,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def job_table(spark: SparkSession, name: str) -> str:
+    """The folder of the table that a job keeps from run to run, below the shared root."""
+    return f"{shared_root(spark)}/tables/{name}"
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder below the shared root that no earlier run has used."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -12,8 +12,12 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.feeds import BY_TOPIC, TOPICS
+from fleetlake.config import Topics
+from fleetlake.feeds import BY_TOPIC, FEEDS, TOPICS
+from fleetlake.operators.decode import decode
 from fleetlake.plans import ingestion, messages
+from fleetlake.session import new_run_dir
+from fleetlake.sources.versions import VersionedTable
 from support import assert_same_rows, rows_of_spark
 
 UTC = dt.timezone.utc
@@ -187,8 +191,6 @@ def test_late_messages(spark, scale):
 
 
 def test_encoded_records_decode_back(spark):
-    from fleetlake.operators.decode import decode
-
     src = spark.read.parquet(os.path.join(folder("odd"), "vehicle_readings.parquet"))
     encoded = messages.encode_feed_records(spark, folder("odd"))
     assert encoded.columns == ["topic", "key", "value"]
@@ -246,22 +248,41 @@ def test_feed_latency(spark, scale):
 
 
 def test_quarantine_routes_every_message_once(spark):
-    import tempfile
-
-    from fleetlake.feeds import FEEDS
-    from fleetlake.operators.decode import decode
-    from pyspark.sql import functions as F
-
-    root = tempfile.mkdtemp(prefix="fleetlake-quarantine-") + "/run"
+    """Good messages land as decoding gives them, also with a fraction in their epoch seconds."""
     m = messages.messages_table(spark, folder("odd"))
-    bad = messages.quarantine(m, root)
-    landed = sum(messages.quarantined_feed(spark, root, f.name).count() for f in FEEDS)
-    assert bad.count() + landed == m.count()
+    # Made-up records: a time with a fraction, and a wrong type in a field that the feed doesn't have.
+    made = [
+        ("vehicle_data", '{"id":"a","vehicleId":"v","timestamp":1775116800.5,"speed":3}'),
+        ("gps_data", '{"id":"b","vehicleId":"v","timestamp":"2026-04-02T08:00:00","humidity":"wet"}'),
+        ("gps_data", "{'id':'c','vehicleId':'v','timestamp':'2026-04-02T08:00:00'}"),
+    ]
+    rows = [(None, v.encode(), t, 99, i, dt.datetime(2026, 4, 2), 0) for i, (t, v) in enumerate(made)]
+    m = m.unionByName(spark.createDataFrame(rows, m.schema))
+    table = VersionedTable(spark, new_run_dir(spark, "quarantine-test"))
+    messages.quarantine(m, table)
+    bad = table.read(messages.QUARANTINE_SCHEMA, messages.QUARANTINE)
+    assert [r.reason for r in bad.where("partition = 99").collect()] == ["not_json"]
+    landed = {f.name: table.read(f.schema, f.topic) for f in FEEDS}
+    assert bad.count() + sum(rows.count() for rows in landed.values()) == m.count()
+    assert landed["vehicle"].where("id = 'a' AND timestamp = '2026-04-02 08:00:00.5'").count() == 1
+    same = [c for c in bad.columns if c != "reason"]
+    assert bad.select(same).exceptAll(m.select(same)).count() == 0
     for f in FEEDS:
-        good = rows_of_spark(messages.quarantined_feed(spark, root, f.name))
         ok = m.join(bad.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
         expected = rows_of_spark(decode(ok.where(F.col("topic") == f.topic), f))
-        assert_same_rows(good, expected)
+        assert_same_rows(rows_of_spark(landed[f.name]), expected)
+
+
+def test_backfill_replaces_the_five_tables(spark):
+    """A second run leaves the same rows, each table's equal to decoding its topic alone; topics may have other names."""
+    m = messages.messages_table(spark, folder("odd"))
+    renamed = m.withColumn("topic", F.when(F.col("topic") == "gps_data", "positions").otherwise(F.col("topic")))
+    table = VersionedTable(spark, new_run_dir(spark, "backfill-test"))
+    for _ in range(2):
+        ingestion.backfill(renamed, table, Topics(gps="positions"))
+    for f in FEEDS:
+        landed = table.read(f.schema, "positions" if f.name == "gps" else f.topic)
+        assert_same_rows(rows_of_spark(landed), rows_of_spark(decode(m.where(F.col("topic") == f.topic), f)))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
