@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -22,60 +21,81 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from .texts import forget_oldest, map_texts, shared_file, written
 
-#: Words whose token ids a Python worker remembers; it forgets all when full.
-REMEMBERED_WORDS = 500_000
-#: Longer words are encoded each time.
-LONGEST_REMEMBERED = 64
-#: How the tokenizer splits an ASCII word: contractions, letters, single digits, other marks.
-PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Parts of words whose token ids a Python worker remembers; it forgets the older half when full.
+REMEMBERED_PARTS = 500_000
+#: Parts encoded in one call.
+ENCODED_AT_ONCE = 16_384
+#: Text of these characters alone splits into parts that never depend on a library's version of Unicode.
+PLAIN = re.compile(r"[\t-\r\x20-\x7eÀ-ÖØ-öø-ÿ]*")
+#: How the tokenizer splits such text in lower case: contractions, letters, single digits, other marks.
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+END_OF_PART = "</w>"
 #: Pieces in one randomised group, on average.
 GROUP_PIECES = 16_384
 
 
 @lru_cache(2)
-def word_encoder(vocabulary: str) -> Callable[[list[list[bytes]]], list[bytes]]:
-    """Encodes texts given as lists of words; a Python worker keeps one encoder from task to task.
+def text_encoder(vocabulary: str) -> Callable[[list[bytes]], list[bytes]]:
+    """Encodes whole texts; a Python worker keeps one encoder from task to task.
 
     The ids come back as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that lower-case, drop white space and split words as ``PARTS``
-    does, so that a text's ids are its words' ids in turn. Special strings inside a text get the
-    ids that the tokenizer gives them.
+    For tokenizers that lower-case, drop white space, split words as ``PARTS`` does and mark the
+    last token of each part, so that a text's ids are its parts' ids in turn. New parts are encoded
+    together as one text. Words with other characters or a special string are left to the tokenizer whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer, of_parts = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    of_parts.no_truncation()
+    of_parts.no_padding()
+    of_parts.normalizer = normalizers.Sequence([])
+    of_parts.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+    )
+    ids_of = tokenizer.get_vocab()
+    last = np.zeros(max(ids_of.values()) + 1, bool)
+    last[[i for token, i in ids_of.items() if token.endswith(END_OF_PART)]] = True
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    known: dict[bytes, bytes] = {}
-    known_parts: dict[str, bytes] = {}
-
-    def look_up(parts: set[str]) -> None:
-        new = list(parts.difference(known_parts))
-        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known_parts.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, found))
-
-    def encode(texts: list[list[bytes]]) -> list[bytes]:
-        forget_oldest(known, REMEMBERED_WORDS)
-        forget_oldest(known_parts, REMEMBERED_WORDS)
-        new = list(set().union(*texts).difference(known))
-        # Words share parts, such as the word itself before a comma, and lower-cased forms.
+    known: dict[str, bytes] = {}
+
+    def plain(text: str) -> bool:
+        return bool(PLAIN.fullmatch(text)) and not any(s in text for s in special)
+
+    def split(text: str, whole: set[str]) -> list[str]:
+        if plain(text):
+            return PARTS.findall(text.lower())
         parts = []
-        for word in new:
-            text = word.decode("utf-8", "replace")
-            whole = not text.isascii() or any(s in text for s in special)
-            parts.append([text] if whole else PARTS.findall(text.lower()))
-        look_up(set().union(*parts))
-        known.update((w, b"".join(map(known_parts.__getitem__, p))) for w, p in zip(new, parts))
-        ids = [b"".join(map(known.__getitem__, words)) for words in texts]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del known[word]
-        return ids
+        for word in re.split(r"[\t-\r ]+", text):
+            if plain(word):
+                parts += PARTS.findall(word.lower())
+            else:
+                parts.append(word)
+                whole.add(word)
+        return parts
+
+    def encode(texts: list[bytes]) -> list[bytes]:
+        forget_oldest(known, REMEMBERED_PARTS)
+        whole: set[str] = set()
+        parts = [split(t.decode("utf-8", "replace"), whole) for t in texts]
+        new = list(set().union(*parts).difference(known, whole))
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[at : at + ENCODED_AT_ONCE]
+            ids = np.array(of_parts.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            stops = (4 * (np.flatnonzero(last[ids]) + 1)).tolist()
+            if len(stops) != len(some):
+                raise ValueError(f"the vocabulary doesn't end each part of a word with {END_OF_PART}")
+            held = ids.tobytes()
+            known.update(zip(some, [held[a:b] for a, b in zip([0, *stops], stops)]))
+        words = list(whole.difference(known))
+        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        return [b"".join(map(known.__getitem__, p)) for p in parts]
 
     return encode
 
@@ -91,10 +111,10 @@ def cut_into_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def make() -> Callable:
-        encode = word_encoder(vocabulary.value.decode())
+        encode = text_encoder(vocabulary.value.decode())
 
         def pieces(texts: list) -> list:
-            all_ids = [ids + end for ids in encode([(t or b"").split() for t in texts])]
+            all_ids = [ids + end for ids in encode([t or b"" for t in texts])]
             checksums = [[zlib.crc32(ids[at : at + 4 * size]) for at in range(0, len(ids), 4 * size)] for ids in all_ids]
             return [checksums, [len(ids) // 4 for ids in all_ids]]
 

@@ -43,8 +43,8 @@ ANCHOR = 24
 TABLE_BITS, SLICES = 28, 64
 #: Suffixes in one slice, and suffixes sorted together, at most.
 LONGEST_RUN, SORTED_AT_ONCE = 4096, 1 << 18
-#: Slices of an anchor that one task compares, at most.
-CROWDED = 4096
+#: Slices of an anchor that one task compares, at most: about 100 MB of them.
+CROWDED = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

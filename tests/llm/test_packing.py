@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -30,6 +31,20 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     assert sorted((tuple(r) for r in found.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_encoder_matches_the_tokenizer_on_made_up_texts(monkeypatch):
+    """Letters with accents, characters that only the tokenizer can judge, special strings, and a cache that overflows."""
+    monkeypatch.setattr(packing, "REMEMBERED_PARTS", 50)
+    monkeypatch.setattr(packing, "ENCODED_AT_ONCE", 7)
+    rng, tokenizer = random.Random(1), Tokenizer.from_file(VOCABULARY)
+    signs = [*"abcABC'sStTdreve0189.,-#$  \t\n", *"éÉßÀÿ×÷ªµ²½", *"\x00\x1c\x7f\x85\xa0\u2019日😀e\u0301İſK", "'ll", "'RE", "<|endoftext|>", "</w>"]
+    texts = ["".join(rng.choices(signs[: rng.choice([30, 41, len(signs)])], k=rng.randint(0, 40))) for _ in range(3000)]
+    encode = packing.text_encoder.__wrapped__(open(VOCABULARY, encoding="utf-8").read())
+    for at in range(0, len(texts), 100):
+        some = texts[at : at + 100]
+        for text, ids in zip(some, encode([t.encode() for t in some])):
+            assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_sequences_are_gapless_and_nearly_full(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('some words here ', int(id * 7919 % 90)) AS text")
     packed = packing.pack(packing.cut_into_pieces(docs, VOCABULARY, size=256), 256, group_pieces=1000).collect()
