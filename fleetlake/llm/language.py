@@ -59,12 +59,17 @@ class LanguageModel:
 
     def mixture(self, text: bytes) -> dict[str, float]:
         """The chosen languages of a text and their shares, which sum to 1."""
+        return self.explain(text)[0]
+
+    def explain(self, text: bytes) -> tuple[dict[str, float], float]:
+        """The mixture of a text, and how much likelier it makes a trigram, on average, than chance
+        does: the logarithm of their ratio."""
         counts = features(text)
         seen = np.flatnonzero(counts)
         n, like = counts[seen].astype(float), self.likelihood[seen]
         total = n.sum()
         if not len(self.languages) or not total:
-            return {}
+            return {}, 0.0
         alone = n @ np.log(like)
         chosen = [int(alone.argmax())]
         shares, fit = np.ones(1), alone[chosen[0]]
@@ -79,7 +84,7 @@ class LanguageModel:
             if wider_fit - fit <= cost:
                 break
             chosen, shares, fit = wider, wider_shares, wider_fit
-        return {self.languages[i]: float(s) for i, s in zip(chosen, shares)}
+        return {self.languages[i]: float(s) for i, s in zip(chosen, shares)}, float(fit / total + np.log(FEATURES))
 
     @staticmethod
     def _shares(n: np.ndarray, like: np.ndarray) -> tuple[np.ndarray, float]:
@@ -129,10 +134,11 @@ def has_letter(text: Column) -> Column:
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col, lang_pred, score, languages``: one row per input row, from the whole text alone.
+    """``id_col, lang_pred, score, languages, fit``: one row per input row, from the whole text alone.
 
-    ``languages`` are the mixture's languages, the largest share first. A text
-    that is null or has no letter is ``und`` with score 0, and so is every text
+    ``languages`` are the mixture's languages, the largest share first, and ``fit`` says how well
+    they explain the text together: 0 is no better than chance. A text
+    that is null or has no letter is ``und`` with score and fit 0, and so is every text
     if nothing was learnt.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -141,22 +147,25 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         def predict(texts: list) -> list:
             found = []
             for text in texts:
-                shares = shared.value.mixture(text) if text is not None else {}
+                shares, fit = shared.value.explain(text) if text is not None else ({}, 0.0)
                 ranked = sorted(shares.items(), key=lambda x: (-x[1], x[0])) or [(UNKNOWN, 0.0)]
-                found.append((ranked[0][0], min(1.0, ranked[0][1]), " ".join(lang for lang, _ in ranked)))
-            return list(zip(*found)) or [[], [], []]
+                found.append((ranked[0][0], min(1.0, ranked[0][1]), " ".join(lang for lang, _ in ranked), fit))
+            return list(zip(*found)) or [[], [], [], []]
 
         return predict
 
     lettered = F.when(has_letter(F.col(text_col)), F.col(text_col))
     found = docs.select(id_col, lettered.alias("_text"))
-    return map_texts(found, id_col, "_text", {"lang_pred": "string", "score": "double", "languages": "string"}, make)
+    return map_texts(found, id_col, "_text", {"lang_pred": "string", "score": "double", "languages": "string", "fit": "double"}, make)
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", least_score: float = 0.3
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", least_fit: float = 0.0
 ) -> DataFrame:
-    """The rows, whole, whose text has a learnt language with at least ``least_score`` of it. Each row is judged on its own."""
+    """The rows, whole, whose text the learnt languages explain better than chance, however many they are.
+
+    Each row is judged on its own, by its whole mixture, so a text in several languages stays.
+    """
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
     found = identify(docs.select(row, F.col(text_col).alias("_text")), model, "_row", "_text")
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("_row.*")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("fit") > least_fit)).select("_row.*")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .texts import map_texts, written
+from .texts import arrow_rows, map_texts, written
 
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
@@ -178,14 +178,16 @@ def near_duplicates(
     rows = written(fingerprints(docs, id_col, text_col, words), "fingerprints")
     nodes = rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
     spark = docs.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "65536")
+    # Each fingerprint becomes 64 rows, so the few bytes that they have are dealt to many tasks first.
+    spread = nodes.select("fingerprint").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     links = (
-        _signatures(nodes.select("fingerprint"), max_bits)
+        _signatures(spread, max_bits)
         .repartition("bit", "rest")
         .sortWithinPartitions("bit", "rest", "fingerprint")
         .mapInArrow(_link_task(max_bits), "src long, dst long")
     )
-    members = connected_components(links).withColumnRenamed("vertex", "fingerprint")
+    with arrow_rows(spark, 65_536):  # the links are worked out within
+        members = connected_components(links).withColumnRenamed("vertex", "fingerprint")
     joined = nodes.join(members, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     labels = joined.join(smallest, "component").select("fingerprint", "component_id")
@@ -197,9 +199,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One whole row of each component, with every column of ``docs``: the one with the smallest id.
 
-    Rows without an id stay. If an id is repeated, every row that bears the
-    smallest id of its component stays.
+    Rows that share an id are told apart by their texts. A row without an id counts as the largest.
+    If the row that stays is repeated with the same id and text, its repeats stay too.
     """
-    found = near_duplicates(docs, id_col, text_col, words, max_bits)
-    dropped = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti")
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    found = near_duplicates(docs.select(key.alias("_key"), F.col(text_col).alias("_text")), "_key", "_text", words, max_bits)
+    dropped = found.where(F.col("_key") != F.col("component_id")).select("_key").distinct()
+    return docs.withColumn("_key", key).join(dropped, "_key", "left_anti").drop("_key")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import islice
 
 import pyarrow as pa
@@ -52,6 +53,18 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, columns: dict[str, st
     return docs.select(F.col(id_col), F.col(text_col).cast("binary")).mapInArrow(run, schema)
 
 
+@contextmanager
+def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Batches of this many rows for jobs that run within; later ones have the session's setting again."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def forget_oldest(known: dict, most: int) -> None:
     """Drops the older half of a cache that holds more than ``most``; what is still in use comes back."""
     if len(known) > most:

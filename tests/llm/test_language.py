@@ -36,6 +36,14 @@ def test_shares_of_mixed_texts(spark, model):
     assert set(model.mixture(texts["de"].encode())) == {"de"}
 
 
+def test_texts_in_many_languages_stay(spark, model):
+    """Equal parts of every learnt language stay; letters that no learnt text has go."""
+    texts = {r.lang: r.text for r in spark.read.parquet(DATA).where("length(text) > 4000").collect()}
+    mixed, unknown = " ".join(t[:3000] for t in texts.values()), "ᚠᛇᚻ ᛒᛦᚦ ᚠᚱᚩᚠᚢᚱ " * 20
+    docs = spark.createDataFrame([(1, mixed), (2, unknown)], "doc_id long, text string")
+    assert len(texts) == 4 and [r.doc_id for r in language.keep_identified(docs, model).collect()] == [1]
+
+
 def test_long_texts_count_like_short_ones(monkeypatch):
     text = "Straße und Wörter, immer wieder. ".encode() * 50
     whole = language.features(text)

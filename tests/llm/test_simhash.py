@@ -77,9 +77,17 @@ def test_signature_search_finds_every_link(spark, monkeypatch):
 
 
 def test_one_row_of_each_component_stays(spark):
+    """Of an id's different texts, only those go that resemble a row before them."""
     docs = documents(spark)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    want = {(r.doc_id) for r in simhash.near_duplicates(docs).collect() if r.doc_id is None or r.doc_id == r.component_id}
-    assert {r.doc_id for r in kept.collect()} == want
+    rows = sorted(((r.doc_id is None, r.doc_id or 0, r.text or "") for r in docs.collect()))
+    first = {}
+    for key in rows:
+        first.setdefault(simhash.fingerprint(key[2].encode()), key)
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == sorted(k[:2] for k in rows if k in first.values())
+    text = "a few words that stand in a row of their own"
+    made = spark.createDataFrame([(5, "nothing like it at all, not one bit"), (3, text), (5, text)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in simhash.drop_near_duplicates(made).collect()) == [3, 5]
     assert simhash.near_duplicates(empty(spark)).count() == 0
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") != "65536"
