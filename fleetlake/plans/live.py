@@ -130,5 +130,6 @@ def until_arrival_stream(spark: SparkSession, folder: str) -> DataFrame:
     plausible = st.plausible_time(*clock_range(load_feed(spark, folder, "vehicle")))
     _run_append(spark, readings.where(~plausible), "implausible-times")
     cut = st.until_arrival_stream(readings.where(plausible), load_routes(spark, folder))
-    return _run_append(spark, cut, "until-arrival-stream")
+    with st.keyed_state_store(spark):
+        return _run_append(spark, cut, "until-arrival-stream")
 

@@ -14,6 +14,8 @@ overwrites a newer one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -21,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..feeds import VEHICLE
 from ..functions.geo import latitude, longitude
@@ -312,9 +313,21 @@ def vehicle_weather_join(vehicle: DataFrame, weather: DataFrame, delay: str = WA
 
 # Trip cut-off on a stream ------------------------------------------------------------------
 
-_ROW_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_CUT_OUT = T.StructType([T.StructField("_row", T.StringType())])
-_CUT_STATE = T.StructType([T.StructField("arrived", T.BooleanType()), T.StructField("buffer", T.StringType())])
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def keyed_state_store(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, which lists and timers need; others are not affected."""
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)
 
 
 def plausible_time(first: dt.datetime, last: dt.datetime) -> Column:
@@ -322,6 +335,14 @@ def plausible_time(first: dt.datetime, last: dt.datetime) -> Column:
     return F.coalesce(F.col("timestamp").between(F.lit(first), F.lit(last)), F.lit(False))
 
 
+def clock_agrees(arrived: Column, reach: str = "1 day") -> Column:
+    """True for records whose event time lies within ``reach`` of their arrival, such as the broker's append time.
+
+    For streams that run on: what counts as a good clock moves along with the broker's.
+    """
+    return F.coalesce(F.col("timestamp").between(arrived - F.expr(f"INTERVAL {reach}"), arrived + F.expr(f"INTERVAL {reach}")), F.lit(False))
+
+
 def until_arrival_stream(readings: DataFrame, routes: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Each vehicle's readings before its first arrival, released in time order once the
     watermark passes them.
@@ -330,23 +351,22 @@ def until_arrival_stream(readings: DataFrame, routes: DataFrame, delay: str = WA
     watermark delay of them) or, after an arrival, a single marker. Rows
     later than the watermark are dropped, as for any stateful stream
     operator; a bounded run keeps its last ``delay`` of rows buffered. Set
-    readings without a plausible time aside first (``plausible_time``).
+    readings with a wrong clock aside first (``plausible_time`` or ``clock_agrees``), and
+    start the query within ``keyed_state_store``.
     """
     r = readings.where(F.col("vehicleId").isNotNull() & F.col("timestamp").isNotNull())
     r = r.withColumn("latitude", latitude("location")).withColumn("longitude", longitude("location"))
     j = r.join(routes.select("vehicleId", *ROUTE_COLUMNS), "vehicleId", "left")
+    others = [f for f in VEHICLE.schema.fields if f.name not in ("timestamp", "id")]
     flagged = j.select(
-        "vehicleId",
-        "timestamp",
-        F.unix_micros("timestamp").alias("_ts"),
-        F.col("id").alias("_id"),
-        arrival_flag().alias("_arrived"),
-        F.to_json(F.struct(*[F.col(c) for c in VEHICLE.columns]), _ROW_JSON).alias("_row"),
+        "timestamp", F.unix_micros("timestamp").alias("_ts"), F.col("id").alias("_id"), arrival_flag().alias("_arrived"), *[f.name for f in others]
     )
+    columns = "_ts long, _id string, _arrived boolean, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in others)
     cloudpickle.register_pickle_by_value(cutoff)
     cut = (
         flagged.withWatermark("timestamp", delay)
         .groupBy("vehicleId")
-        .applyInPandasWithState(cutoff.cut_at_arrival, _CUT_OUT, _CUT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        .transformWithState(cutoff.CutAtArrival(columns), columns, "append", "eventTime")
     )
-    return cut.select(F.from_json("_row", VEHICLE.schema).alias("r")).select("r.*")
+    released = {"timestamp": F.timestamp_micros("_ts"), "id": F.col("_id")}
+    return cut.select(*[released.get(c, F.col(c)).alias(c) for c in VEHICLE.columns])
