@@ -150,6 +150,23 @@ def run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def _keyed_state_store(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, which lists and timers need; others are not affected."""
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)
+
+
 def append_to(df: DataFrame, path: str, checkpoint: str, bounded: bool = True, name: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table with exactly-once file commits."""
     refuse_new_checkpoint(df.sparkSession, f"{path}/_spark_metadata", checkpoint)
@@ -158,7 +175,8 @@ def append_to(df: DataFrame, path: str, checkpoint: str, bounded: bool = True, n
         writer = writer.queryName(name)
     if bounded:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with _keyed_state_store(df.sparkSession):
+        return writer.start()
 
 
 # Latest vehicle position ---------------------------------------------------------------
@@ -313,23 +331,6 @@ def vehicle_weather_join(vehicle: DataFrame, weather: DataFrame, delay: str = WA
 
 # Trip cut-off on a stream ------------------------------------------------------------------
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
-
-@contextmanager
-def keyed_state_store(spark: SparkSession) -> Iterator[None]:
-    """Queries started within keep their state in RocksDB, which lists and timers need; others are not affected."""
-    before = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_STATE_STORE)
-        else:
-            spark.conf.set(_STATE_STORE, before)
-
-
 def plausible_time(first: dt.datetime, last: dt.datetime) -> Column:
     """True for readings whose clock lies in the fleet's time; one clock ahead would drive the watermark past all others."""
     return F.coalesce(F.col("timestamp").between(F.lit(first), F.lit(last)), F.lit(False))
@@ -352,7 +353,7 @@ def until_arrival_stream(readings: DataFrame, routes: DataFrame, delay: str = WA
     later than the watermark are dropped, as for any stateful stream
     operator; a bounded run keeps its last ``delay`` of rows buffered. Set
     readings with a wrong clock aside first (``plausible_time`` or ``clock_agrees``), and
-    start the query within ``keyed_state_store``.
+    start the query by ``append_to``, which keeps its state in a store that has lists and timers.
     """
     r = readings.where(F.col("vehicleId").isNotNull() & F.col("timestamp").isNotNull())
     r = r.withColumn("latitude", latitude("location")).withColumn("longitude", longitude("location"))

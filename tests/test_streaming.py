@@ -281,6 +281,13 @@ def test_only_clocks_far_from_all_others_are_broken(spark):
     assert readings.where("false").where(st.plausible_time(*live.clock_range(readings.where("false")))).count() == 0
 
 
+def test_clocks_are_judged_by_arrival(spark):
+    """Made-up records: the rule moves along with the broker's clock, whatever came before."""
+    late = [T0 + dt.timedelta(days=400, hours=h) for h in (0, 23, -23, 25, -9000)] + [None]
+    records = spark.createDataFrame([(t, T0 + dt.timedelta(days=400)) for t in late], "timestamp timestamp, broker_time timestamp")
+    assert [r[0] for r in records.select(st.clock_agrees(F.col("broker_time"))).collect()] == [True, True, True, False, False, False]
+
+
 def broker_order(spark, scale, topics, batches=8):
     """The topics' messages as a stream of several micro-batches in broker order."""
     root = scratch()
