@@ -6,7 +6,9 @@ discounted by the share of its text that is links. The best container and those
 of its siblings that score well are kept; menus, page headers, footers, sidebars,
 notices, adverts, forms and reader comments are left out wherever they stand. An
 element that only its name marks as such stays if it holds the page's article or
-most of its text, as a wrapper called "content-sidebar-wrap" does.
+most of its text, as a wrapper called "content-sidebar-wrap" does. So does a form
+around nearly the whole text, as some site builders put around every page. Ids
+made from a heading's own words, such as ``related-work``, mark nothing.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ BLOCKS = CONTAINERS | set(
 )
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 FLOW = {"p", "pre", "ul", "ol", "dl", "table", "figure", "blockquote"}
-LEFT_OUT = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
+LEFT_OUT = {"nav", "footer", "aside", "menu", "dialog", "button", "fieldset"}
 #: Words in an element's class, id or role that mark it as not part of the article.
 SIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header"
@@ -43,9 +45,16 @@ SIDE_WORDS = re.compile(
 )
 #: Of these, the words for parts that may well have more text than a short article.
 WORDY = re.compile(r"(?:^|[\s_-])(?:ad|advert|comment|consent|cookie|disqus|footer|gdpr|notice|promo|related|replies|sponsor|contentinfo)", re.I)
+#: The header of an article, which holds its title.
+TITLE_NAMES = re.compile(r"(?:article|content|entry|post|story)[_-]+header", re.I)
+#: Words that go with those for side parts; an id with any further word is taken to speak of the article's subject.
+COMPANIONS = set(
+    "and area articles bar block box bottom by container content form here inner links list main now outer page posts"
+    " section signup site stories the this to top up us wrap wrapper your".split()
+)
 #: The share of a page's text beyond which an element stays in spite of its name, and the same for wordy parts.
 MOST, NEARLY_ALL = 0.5, 0.9
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 #: An opening tag ends an open element of these, unless one of the second set is open inside.
 ENDED_BY = {
@@ -62,6 +71,16 @@ LEAST_CHARS, SIBLING_SHARE = 25, 0.2
 WHOLE_PAGE = {"main", "article"}
 
 
+def slug(text: str) -> str:
+    """Words in lower case, joined by hyphens, as ids are made from headings."""
+    return "-".join(re.findall(r"\w+", text.lower().replace("_", " ")))
+
+
+def speaks_of_subject(name: str) -> bool:
+    """Whether an id has a word besides those for side parts and their companions."""
+    return any(len(w) > 1 and w not in COMPANIONS and not SIDE_WORDS.search(w) for w in slug(name).split("-"))
+
+
 class Page:
     """The element tree of a page: for each node its parent, tag and whether it is left out, and the blocks of text."""
 
@@ -69,6 +88,8 @@ class Page:
         self.parent, self.tag, self.out = [0], ["html"], [False]
         #: Elements with a side word in their name, and whether it is a wordy one.
         self.side: dict[int, bool] = {}
+        #: Of these, the ones that only their id marks, by that id: a heading inside may show where it comes from.
+        self._by_id: dict[str, int] = {}
         self.blocks: list[tuple[int, str, int]] = []
         self._open, self._count = [0], Counter()
         self._text: list[str] = []
@@ -112,6 +133,10 @@ class Page:
             while self.tag[node] not in BLOCKS:
                 node = self.parent[node]
             self.blocks.append((node, text, min(self._links, len(text))))
+            if self._by_id and self.tag[node] in HEADINGS:
+                named = self._by_id.pop(slug(text), None)
+                if named in self._open:
+                    del self.side[named]
         self._text, self._links = [], 0
 
     def _start(self, name: str, attributes: str) -> None:
@@ -127,10 +152,10 @@ class Page:
         out = self.out[inside] or name in LEFT_OUT
         if name == "header":
             out = out or not any(self._count[x] for x in WHOLE_PAGE)
+        if name == "form":
+            self.side[len(self.tag)] = True
         if not out and attributes and name not in ("html", "body"):
-            named = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
-            if SIDE_WORDS.search(named):
-                self.side[len(self.tag)] = bool(WORDY.search(named))
+            self._judge_names(name, attributes)
             out = name not in WHOLE_PAGE and bool(HIDDEN.search(attributes))
         self.parent.append(inside)
         self.tag.append(name)
@@ -138,6 +163,32 @@ class Page:
         self._open.append(len(self.tag) - 1)
         self._count[name] += 1
 
+    def _judge_names(self, name: str, attributes: str) -> None:
+        """Notes the next element as a side part if its class, role or id says so."""
+        node, named, own_id = len(self.tag), "", ""
+        for kind, a, b, c in NAMES.findall(attributes):
+            if kind.lower() == "id":
+                own_id = a or b or c
+            else:
+                named += " " + (a or b or c)
+        in_article = any(self._count[x] for x in WHOLE_PAGE)
+        if name in HEADINGS:
+            # A title called "header" is one; a heading of the comments isn't the article's.
+            if WORDY.search(named) or WORDY.search(own_id) and not speaks_of_subject(own_id):
+                self.side[node] = True
+            return
+        own_header = re.compile("header", re.I) if name == "header" else TITLE_NAMES
+        named, plain_id = own_header.sub("", named), own_header.sub("", own_id)
+        wordy = self.side.get(node, False) or bool(WORDY.search(f"{named} {plain_id}"))
+        if SIDE_WORDS.search(named):
+            self.side[node] = wordy
+        elif SIDE_WORDS.search(plain_id):
+            subject = speaks_of_subject(own_id)
+            if not (subject and in_article and name == "section"):
+                self.side[node] = wordy
+                if subject and name in CONTAINERS:
+                    self._by_id[slug(own_id)] = node
+
     def _end_open(self, names: set[str], limits: set[str]) -> None:
         for node in reversed(self._open):
             if self.tag[node] in names:

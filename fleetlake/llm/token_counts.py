@@ -6,12 +6,16 @@ texts finds the corpus's frequent pre-tokens; their lengths go to every executor
 as one small table. The second pass looks each pre-token up there, then in the
 worker's own cache, and encodes only what both miss. Pre-tokens themselves are
 never shuffled, apart from each task's short list of frequent ones.
+
+Libraries follow different versions of Unicode, so they may split a text around a
+newly assigned character differently. Such a text is left to the tokenizer whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -32,6 +36,8 @@ TABLE_SIZE = 32_768
 REPORTED = 4_096
 #: Different pre-tokens a task counts, or a worker's cache remembers, at most.
 REMEMBERED = 500_000
+#: The length noted for a pre-token with an unassigned character: any text with one has a sum below zero.
+UNSURE = -(1 << 50)
 
 
 def splitter(vocabulary: str) -> Callable[[str], tuple[list[str], int]]:
@@ -55,6 +61,13 @@ def splitter(vocabulary: str) -> Callable[[str], tuple[list[str], int]]:
     return split
 
 
+def token_lengths(tokenizer: Tokenizer, pre_tokens: list[str]) -> dict[str, int]:
+    """The number of tokens of each pre-token, or ``UNSURE``."""
+    encoded = tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)
+    unsure = lambda p: not p.isascii() and any(unicodedata.category(c) == "Cn" for c in p)
+    return {p: UNSURE if unsure(p) else len(e.ids) for p, e in zip(pre_tokens, encoded)}
+
+
 @lru_cache(2)
 def worker_tools(vocabulary: bytes) -> tuple[Callable, Tokenizer, dict[str, int]]:
     """A splitter, the tokenizer and a cache of lengths, which a Python worker keeps from task to task."""
@@ -97,8 +110,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
     vocabulary = shared_file(spark, vocabulary_file)
     tokenizer = Tokenizer.from_str(vocabulary.value.decode())
     frequent = [r.pre_token for r in frequent_pre_tokens(docs, vocabulary_file, text_col).select("pre_token").collect()]
-    encoded = tokenizer.encode_batch_fast(frequent, add_special_tokens=False)
-    table = spark.sparkContext.broadcast({p: len(e.ids) for p, e in zip(frequent, encoded)})
+    table = spark.sparkContext.broadcast(token_lengths(tokenizer, frequent))
 
     def make() -> Callable:
         split, tokenizer, cache = worker_tools(vocabulary.value)
@@ -108,10 +120,12 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id",
             if len(cache) > REMEMBERED:
                 forget_oldest(cache, REMEMBERED)
                 cache.update(table.value)
-            found = [split((t or b"").decode("utf-8", "replace")) for t in texts]
-            new = list(set().union(*(parts for parts, _ in found)).difference(cache))
-            cache.update(zip(new, (len(e.ids) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-            return [[len(t or b"") for t in texts], [sum(map(cache.__getitem__, parts)) + extra for parts, extra in found]]
+            plain = [(t or b"").decode("utf-8", "replace") for t in texts]
+            found = [split(t) for t in plain]
+            cache.update(token_lengths(tokenizer, list(set().union(*(parts for parts, _ in found)).difference(cache))))
+            counts = [sum(map(cache.__getitem__, parts)) + extra for parts, extra in found]
+            whole = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+            return [[len(t or b"") for t in texts], [n if n >= 0 else whole(t) for n, t in zip(counts, plain)]]
 
         return count
 

@@ -31,6 +31,20 @@ PAGES = {
         [0],
     ),
     "long notice": ("<div class=cookie-consent><p>{1}<p>{2}<p>{3}</div><div><p>{0}</div>", [0]),
+    "id of a section": ("<article><p>{0}<section id='related-work'><h2>{1}</h2><p>{2}</section><section id=newsletter-signup><p>{3}</section></article>", [0, 1, 2]),
+    "ids of headings": (
+        "<article><h1 id='search-trees'>{0}</h1><p>{1}<h2 id='header-files'>{2}</h2><p>{3}<h2 id=comments>{4}</h2></article>",
+        [0, 1, 2, 3],
+    ),
+    "title in a header": (
+        "<header class=site-header><h1>{5}</h1></header><article><header class='entry-header'><h1>{0}</h1></header><p>{1}"
+        "<header class=header><h2>{2}</h2></header><div class=post-header><h2>{3}</h2></div><p>{4}</article>",
+        [0, 1, 2, 3, 4],
+    ),
+    "form around the page": (
+        "<form id=aspnetForm action=x><nav>{4}</nav><article><h1>{0}</h1><p>{1}</article><footer>{3}</footer></form>", [0, 1],
+    ),
+    "form around plain text": ("<form><div><p>{0}<p>{1}</div><div class=footer>{2}</div></form>", [0, 1]),
     "beside": ("<div><p>{0}</p><ul><li>{1}<li>{2}</ul></div>", [0, 1, 2]),
 }
 
@@ -42,6 +56,14 @@ def test_main_text_of_a_page(name):
     assert Page(source.format(*texts)).main_text() == "\n\n".join(texts[i] for i in kept)
 
 
+@pytest.mark.parametrize("title, kept", [("Cookie &amp; header formats", True), ("Something else", False)])
+def test_an_id_made_from_the_heading(title, kept):
+    """Documentation generators name a plain container after its heading."""
+    more = "".join(f"<p>{PROSE.format(i)}" for i in range(3))
+    source = f"<div><p>{PROSE}{more}<div id='cookie-header-formats'><h2>{title}</h2><p>Its text, which is long enough to count.</div></div>"
+    assert ("Its text" in Page(source).main_text()) == kept
+
+
 def test_references_and_white_space():
     assert Page("<p>a &amp; b&nbsp;&#233;\n\t c&lt;d <i>e</i>f<br>g").main_text() == "a & b é c<d ef g"
 

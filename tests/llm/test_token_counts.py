@@ -21,6 +21,16 @@ def test_counts_equal_the_tokenizers(spark):
     assert sorted((tuple(r) for r in found.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_characters_on_which_versions_of_unicode_differ(spark):
+    """Unassigned in some versions and letters or marks in others; between letters, digits and spaces."""
+    odd = [0x558, 0x88F, 0xC5C, 0x209E, 0xA7CE, 0xA7D2, *range(0x378, 0x2FFFF, 997)]
+    texts = [f"a{chr(c)}1 {chr(c)}b  {chr(c)} x<|endoftext|>" for c in odd if not 0xD800 <= c < 0xE000]
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    found = token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), VOCABULARY)
+    want = [(i, len(e.ids)) for i, e in enumerate(tokenizer.encode_batch(texts, add_special_tokens=False))]
+    assert sorted((r.doc_id, r.n_tokens) for r in found.collect()) == want
+
+
 def test_frequent_table_is_bounded_and_ordered(spark):
     top = token_counts.frequent_pre_tokens(documents(spark), VOCABULARY, most=2).collect()
     assert [r.pre_token for r in top] == [" word", "word"] or top[0].pre_token == " word"
