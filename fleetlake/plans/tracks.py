@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.sequence import hour_bucket, layout, previous_row
+from ..operators.simplify import simplify
 from . import sqltext as S
 from .base import feed_table, positioned, present, readable, seconds_between
 
@@ -69,6 +70,15 @@ SELECT vehicleId, minute, la + (la2 - la) * epoch_us(minute - t) / epoch_us(t2 -
 """
 
 
+def simplify_tracks(spark: SparkSession, folder: str, tolerance: float = 0.0005) -> DataFrame:
+    """The positions that shape each vehicle's track of a day, at most ``tolerance`` degrees off the whole one.
+
+    ``skipped`` counts the positions left out since the kept one before.
+    """
+    positions = single_positions(feed_table(spark, folder, "vehicle")).withColumn("_day", F.to_date("timestamp"))
+    return simplify(positions, ["vehicleId", "_day"], "timestamp", "latitude", "longitude", tolerance).drop("_day")
+
+
 def camera_drives(captures: DataFrame, max_gap_seconds: float = 600.0) -> DataFrame:
     """Every drive from one camera's view to the next: ``vehicleId, from_camera, to_camera, started, seconds``.
 
