@@ -22,6 +22,8 @@ streaming DataFrames and never shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -192,6 +194,42 @@ def first_fault(topics: tuple[str, ...] = TOPICS) -> Column:
     )
 
 
+# A number as JSON writes it, in quotation marks.
+_QUOTED_NUMBER = r'"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"(?=\s*[,}])'
+
+
+def _by_topic(value: Callable[[Feed], Column]) -> Column:
+    chosen = F.lit(None)
+    for t in TOPICS:
+        chosen = F.when(F.col("topic") == t, value(feed(t))).otherwise(chosen)
+    return chosen
+
+
+def repaired_text(text: Column) -> Column:
+    """The text of a record (column ``topic`` names its feed) with two slips of its producer undone.
+
+    A key that differs only in case from an absent field of the feed is taken for that field, unless
+    several keys do. Text that is a JSON number, in a field for numbers, is taken for the number.
+    Both also hold inside a nested object that uses such a name. Any other text stays as it is.
+    """
+    fields = _by_topic(lambda f: F.create_map(*(F.lit(x) for c in f.columns for x in (c.lower(), c))))
+
+    def named(keys: Column) -> Column:
+        alone = lambda k: F.size(F.filter(keys, lambda other: F.lower(other) == F.lower(k))) == 1
+        slips = F.filter(keys, lambda k: (F.try_element_at(fields, F.lower(k)) != k) & alone(k))
+        key = lambda k: F.concat(F.lit(r'(?<!\\)"'), k, F.lit(r'"(?=\s*:)'))
+        right = lambda k: F.concat(F.lit('"'), F.try_element_at(fields, F.lower(k)), F.lit('"'))
+        return F.aggregate(slips, text, lambda t, k: F.regexp_replace(t, key(k), right(k)))
+
+    def numbers(f: Feed) -> Column:
+        names = "|".join(x.name for x in f.schema.fields if isinstance(x.dataType, (T.DoubleType, T.IntegerType)))
+        return F.lit(rf'((?<!\\)"(?:{names or "(?!)"})"\s*:\s*){_QUOTED_NUMBER}')
+
+    # As an array's only element, the keys are read once.
+    renamed = F.transform(F.array(F.map_keys(_object_map(text))), named)[0]
+    return F.coalesce(F.regexp_replace(renamed, _by_topic(numbers), F.lit("$1$2")), text)
+
+
 def quarantine_reason(messages: DataFrame, topics: tuple[str, ...] = TOPICS) -> DataFrame:
     """The messages with ``reason``, their first fault."""
     return messages.withColumn("reason", first_fault(topics))

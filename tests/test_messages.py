@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.config import Topics
-from fleetlake.feeds import BY_TOPIC, FEEDS, TOPICS
+from fleetlake.feeds import BY_TOPIC, FEEDS, MESSAGE_SCHEMA, TOPICS
 from fleetlake.operators.decode import decode
 from fleetlake.plans import ingestion, messages
 from fleetlake.session import new_run_dir
@@ -370,3 +370,57 @@ def test_vehicle_ids_end_where_the_text_ends(spark):
 
     df = spark.createDataFrame([("FLT-0000000001",), ("FLT-0000000001\n",)], "vehicleId string")
     assert [r[0] for r in df.select(valid_vehicle_id()).collect()] == [True, False]
+
+
+def _repaired(topic, value):
+    """A record with its slips undone, by the rule as it reads."""
+    try:
+        obj = json.loads(value.decode("utf-8"))
+    except (AttributeError, ValueError):
+        return value
+    if not isinstance(obj, dict):
+        return value
+    fields = {f.name: f.dataType.simpleString() for f in BY_TOPIC[topic].schema.fields}
+    for name in fields:
+        alike = [k for k in obj if k.lower() == name.lower()]
+        if len(alike) == 1:
+            obj[name] = obj.pop(alike[0])
+    for name, kind in fields.items():
+        if kind in ("double", "int") and isinstance(obj.get(name), str) and re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", obj[name]):
+            obj[name] = json.loads(obj[name])
+    return json.dumps(obj).encode()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_replayed_messages_match_python_reading(spark, scale):
+    expected = []
+    for t, p, o, _, _, v in raw_messages(scale):
+        if t in TOPICS and decode_python(t, v)[4]:
+            i, vid, ts, _, reason = decode_python(t, _repaired(t, v))
+            expected.append((t, p, o, False, None, None, None) if reason else (t, p, o, True, i, vid, ts))
+    assert {r[3] for r in expected} == {True, False}
+    assert_same_rows(rows_of_spark(messages.replay_quarantine(spark, folder(scale))), expected)
+
+
+def test_a_replay_lands_each_repaired_message_once(spark):
+    """Made-up records: two slips at once, two keys for one field, a fraction for a year, a quoted key inside text."""
+    start = '{"id": "%s", "timestamp": 1775116800.5, '
+    values = [
+        start + '"VehicleId": "v", "SPEED": "12.5", "year": "2020", "location": [1, 2]}',
+        start + '"VehicleId": "v", "vehicleID": "w"}',
+        start + '"vehicleId": "v", "year": "2020.5"}',
+        start + '"VEHICLEID": "v", "make": "\\"VEHICLEID\\": 1", "speed": NaN}',
+        start + '"vehicleId": "v"}',
+        "no record %s",
+    ]
+    rows = [(b"k", (v % i).encode(), "vehicle_data", 0, i, dt.datetime(2026, 4, 1), 0) for i, v in enumerate(values)]
+    table = VersionedTable(spark, new_run_dir(spark, "replay-test"))
+    messages.quarantine(spark.createDataFrame(rows, MESSAGE_SCHEMA), table)
+    assert {r.offset: r.repaired for r in messages.replay(table).collect()} == {0: True, 1: False, 2: False, 3: True, 5: False}
+    after = table.current()
+    landed = {r.id: r for r in table.read(BY_TOPIC["vehicle_data"].schema, "vehicle_data").collect()}
+    assert sorted(landed) == ["0", "3", "4"] and (landed["0"].speed, landed["0"].year, landed["0"].location) == (12.5, 2020, "[1,2]")
+    assert landed["3"].make == '"VEHICLEID": 1' and landed["0"].timestamp == dt.datetime(2026, 4, 2, 8, 0, 0, 500000)
+    held = {r.offset: bytes(r.value) for r in table.read(messages.QUARANTINE_SCHEMA, messages.QUARANTINE).collect()}
+    assert held == {i: rows[i][1] for i in (1, 2, 5)}
+    assert {r.repaired for r in messages.replay(table).collect()} == {False} and table.current() == after
