@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.paths import shortest_ways
 from ..operators.spatial import near_pairs
+from ..session import shared_root
 from .base import feed_table, positioned, present, readable, routes_table
 from .tracks import camera_drives
 
@@ -22,11 +23,12 @@ def nearest_cameras(places: DataFrame, captures: DataFrame, reaches: tuple[float
     """
     taken = readable(positioned(captures.where(present("cameraId")).select("cameraId", "location").distinct()))
     taken = taken.select("cameraId", "latitude", "longitude").distinct()
+    shared_root(places.sparkSession)
     found = None
     for reach in reaches:
         left = places if found is None else places.join(found, "place", "left_anti")
         near = near_pairs(left, taken, reach).groupBy(F.col("l_place").alias("place"))
-        near = near.agg(F.min(F.struct("distance_km", F.col("r_cameraId").alias("cameraId"))).cameraId.alias("cameraId"))
+        near = near.agg(F.min(F.struct("distance_km", F.col("r_cameraId").alias("cameraId"))).cameraId.alias("cameraId")).checkpoint()
         found = near if found is None else found.unionByName(near)
     return found
 
