@@ -1,6 +1,6 @@
 """Shortest ways through a network held as a table of links.
 
-Each start's ways are found in a task of its own. The links go to every executor as
+The ways of a few starts at a time are found in one task. The links go to every executor as
 one compact table as long as their number has a set bound, which road networks keep to, since
 places are linked to their neighbours only. A larger network is searched by joins, one link
 further in each round.
@@ -9,6 +9,7 @@ further in each round.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,22 +22,26 @@ from ..session import new_run_dir
 
 #: Links that are shared with every executor at most: about 40 MB of numbers and as many names as places.
 MOST_SHARED = 2_000_000
+#: Starts that one task searches from, about. A start is a short row but may lead through the whole network.
+STARTS_IN_TASK = 64
 
 
 def ways_from(start: int, wanted: set[int], first: np.ndarray, to: np.ndarray, cost: np.ndarray) -> dict[int, float]:
     """The least cost from a place to those wanted that it reaches (Dijkstra). Links of place ``i`` are ``first[i]`` to ``first[i + 1]``."""
-    found, open_ways, settled, left = {}, [(0.0, start)], set(), set(wanted)
+    found, open_ways, best, left = {}, [(0.0, start)], {start: 0.0}, set(wanted)
     while open_ways and left:
         so_far, at = heapq.heappop(open_ways)
-        if at in settled:
+        if so_far > best[at]:
             continue
-        settled.add(at)
         if at in left:
             left.remove(at)
             found[at] = so_far
-        for i in range(first[at], first[at + 1]):
-            if to[i] not in settled:
-                heapq.heappush(open_ways, (so_far + float(cost[i]), int(to[i])))
+        here = slice(first[at], first[at + 1])
+        for place, step in zip(to[here].tolist(), cost[here].tolist()):
+            total = so_far + step
+            if total < best.get(place, math.inf):
+                best[place] = total
+                heapq.heappush(open_ways, (total, place))
     return found
 
 
@@ -66,8 +71,9 @@ def _by_table(pairs: DataFrame, links: DataFrame) -> DataFrame:
             columns = zip(*rows) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.float64()))], ["src", "dst", "cost"])
 
-    starts = pairs.groupBy("src").agg(F.collect_set("dst").alias("ends"))
-    return starts.mapInArrow(run, "src string, dst string, cost double")
+    # Dealt out by number: by size, all starts would fit into one task.
+    starts = _written(pairs.groupBy("src").agg(F.collect_set("dst").alias("ends")))
+    return starts.repartition(starts.count() // STARTS_IN_TASK + 1).mapInArrow(run, "src string, dst string, cost double")
 
 
 def _by_rounds(pairs: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,15 @@ def test_shortest_ways(spark, most_shared):
     assert shortest_ways(spark.createDataFrame([("a", "b")], "src string, dst string"), table.limit(0), most_shared).count() == 0
 
 
+def test_searches_are_spread_over_tasks(spark):
+    """A thousand starts on a ring are a few short rows, yet no task searches from more than a fifth of them."""
+    links = spark.range(1000).selectExpr("concat('c', id) AS src", "concat('c', (id + 1) % 1000) AS dst", "1.5D AS cost")
+    pairs = spark.range(1000).selectExpr("concat('c', id) AS src", "concat('c', (id + 4) % 1000) AS dst")
+    found = shortest_ways(pairs, links).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 1000 and {r.cost for r in found} == {6.0}
+    assert max(Counter(r.task for r in found).values()) <= 200
+
+
 def _km(a, b):
     la, lo, lb, mo = map(math.radians, (*a, *b))
     h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((mo - lo) / 2) ** 2
