@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fleetlake.plans import ingestion, live
 from fleetlake.sources.messages import FileSource
 from fleetlake.sources.tables import load_messages
 from fleetlake.streaming import stateful as st
+from fleetlake.streaming.cutoff import CutAtArrival
 from fleetlake.streaming.ingest import SinkInUseError, ingest, land, read_feed, supervise
 from support import assert_same_rows, rows_of_spark
 
@@ -339,3 +341,40 @@ def test_a_batch_written_but_not_committed_runs_again(spark):
     spark.createDataFrame([("vehicle_data", before[0][1], 999999, 0)], st.HOURLY_COUNT_SCHEMA).write.parquet(f"{root}/table/updates/batch=99")
     os.remove(f"{root}/table/updates/batch=99/_SUCCESS")
     assert_same_rows(rows_of_spark(table.read(spark, st.HOURLY_COUNT_SCHEMA)), before)
+
+
+class _State:
+    """State of one vehicle, in memory."""
+
+    def __init__(self):
+        self.entries = []
+
+    def exists(self):
+        return bool(self.entries)
+
+    def get(self):
+        return iter(list(self.entries))
+
+    def clear(self):
+        self.entries = []
+
+    def appendList(self, entries):
+        self.entries += entries
+
+    def update(self, entry):
+        self.entries = [entry]
+
+
+def test_waiting_rows_are_kept_in_blocks():
+    """A busy vehicle's rows take a few entries of the state, not one each, and still leave it in time order."""
+    waiting, arrived, timers = _State(), _State(), []
+    handle = SimpleNamespace(getListState=lambda *_: waiting, getValueState=lambda *_: arrived, registerTimer=timers.append)
+    cut = CutAtArrival("_ts long, _id string, _arrived boolean")
+    cut.init(handle)
+    rows = [(None, t * 1000, f"r{t}", t == 2000) for t in range(2500, 0, -1)]
+    assert list(cut.handleInputRows(("v",), iter(rows), None)) == []
+    assert len(waiting.entries) <= 3 and timers == [1]
+    released = cut.handleExpiredTimer(("v",), SimpleNamespace(getCurrentWatermarkInMs=lambda: 1500), None)
+    assert [r._ts for r in released] == [t * 1000 for t in range(1, 1501)] and timers == [1, 1501]
+    released = cut.handleExpiredTimer(("v",), SimpleNamespace(getCurrentWatermarkInMs=lambda: 3000), None)
+    assert [r._ts for r in released] == [t * 1000 for t in range(1501, 2000)] and arrived.exists() and not waiting.exists()
