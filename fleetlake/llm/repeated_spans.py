@@ -27,6 +27,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,8 @@ ANCHOR = 24
 TABLE_BITS, SLICES = 28, 64
 #: Suffixes in one slice, and suffixes sorted together, at most.
 LONGEST_RUN, SORTED_AT_ONCE = 4096, 1 << 18
+#: Anchors that a task counts before it sends them on, about.
+COUNTED_AT_ONCE = 1 << 20
 #: Slices of an anchor that one task compares, at most: about 100 MB of them.
 CROWDED = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -87,44 +91,76 @@ def slices(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return (key ^ (key >> np.uint64(31))).view(np.int64), starts, sizes, first != (~last & low)
 
 
+def packed_anchors(places: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Anchors by part of the table, each with the hashes of its slices and how often they come, in about 7 bytes an anchor."""
+    size = 1 << TABLE_BITS - 6
+    keys, counts = np.unique(places.astype(np.uint64) << np.uint64(32) | hashes.astype(np.uint64), return_counts=True)
+    places = (keys >> np.uint64(32)).astype(np.int64)
+    ends = np.searchsorted(places, np.arange(SLICES + 1) * size)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for part in np.flatnonzero(np.diff(ends)).tolist():
+        here = slice(ends[part], ends[part + 1])
+        # Places are sorted, so the steps from one to the next are small numbers.
+        steps = np.diff(places[here], prepend=part * size)
+        yield part, compress(np.concatenate([x.astype(np.uint32) for x in (steps, keys[here], counts[here])]).tobytes())
+
+
+def anchor_bits(packed: Iterator[bytes]) -> np.ndarray:
+    """Three rows for the places of one part: repeated, with different slices, crowded. Memory doesn't grow with the anchors."""
+    size = 1 << TABLE_BITS - 6
+    seen, first, varied = np.zeros(size, np.int64), np.zeros(size, np.uint32), np.zeros(size, bool)
+    decompress = zstandard.ZstdDecompressor().decompress
+    for some in packed:
+        steps, hashes, counts = np.frombuffer(decompress(some), np.uint32).reshape(3, -1)
+        at = np.cumsum(steps, dtype=np.int64)
+        new = seen[at] == 0
+        first[at[new]] = hashes[new]
+        varied[at[first[at] != hashes]] = True
+        np.add.at(seen, at, counts.astype(np.int64))
+    return np.stack((seen > 1, varied, varied & (seen > CROWDED)))
+
+
 def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
     """Three rows of bits, one for each value of an anchor's first ``TABLE_BITS`` bits: repeated, with different slices, crowded."""
-    size = 1 << TABLE_BITS - 6
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
+        found: list[tuple] = []
+
+        def packed() -> pa.RecordBatch:
+            parts, rows = zip(*packed_anchors(*(np.concatenate(c) for c in zip(*found))))
+            return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(rows, pa.binary())], ["part", "anchors"])
+
+        held = 0
         for batch in batches:
-            found: list[tuple] = []
             for text in batch.column(0).to_pylist():
                 anchor, start, run, twice = slices(text or b"", length)
+                if not len(anchor):
+                    continue
                 stop = start + run + length - 1
-                hashes = np.array([digest(text[a:b]) for a, b in zip(start.tolist(), stop.tolist())], np.uint64).astype(np.uint32).view(np.int32)
+                hashes = np.array([digest(text[a:b]) for a, b in zip(start.tolist(), stop.tolist())], np.uint64).astype(np.uint32)
                 anchor = (anchor.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int32)
                 # A slice that has its anchor twice may repeat itself, so it counts as two different ones,
                 # and as more if it is longer than a slice with one anchor can be.
                 again = np.repeat(np.flatnonzero(twice), run[twice] // (length - ANCHOR + 1) + 1)
                 found += [(anchor, hashes), (anchor[again], ~hashes[again])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["place", "hash"])
+                held += len(anchor) + len(again)
+                if held > COUNTED_AT_ONCE:
+                    yield packed()
+                    found.clear()
+                    held = 0
+        if found:
+            yield packed()
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made: dict[int, np.ndarray] = {}
-        for batch in batches:
-            at, varied, crowded = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            for part in np.unique(at // size):
-                table = made.setdefault(int(part), np.zeros((3, size), bool))
-                here = at // size == part
-                table[0, at[here] % size] = True
-                table[1, at[here & varied] % size] = True
-                table[2, at[here & crowded] % size] = True
-        rows = [pa.array(list(made), pa.int64()), pa.array([np.packbits(t, axis=1).tobytes() for t in made.values()], pa.binary())]
-        yield pa.RecordBatch.from_arrays(rows, ["part", "bits"])
-
-    counted = docs.select("_text").mapInArrow(anchors, "place int, hash int").groupBy("place")
-    repeated = counted.agg(F.count(F.lit(1)).alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high")).where("n > 1")
-    varied = F.col("low") != F.col("high")
-    marked = repeated.select("place", varied.alias("varied"), (varied & (F.col("n") > CROWDED)).alias("crowded"))
-    tables = np.zeros((3, SLICES, size // 8), np.uint8)
-    dealt = marked.repartition(SLICES, F.floor(F.col("place") / size))
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for part, same in groupby(rows, itemgetter(0)):
+            made = np.packbits(anchor_bits(row[1] for row in same), axis=1).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([made], pa.binary())], ["part", "bits"])
+
+    counted = docs.select("_text").mapInArrow(anchors, "part int, anchors binary")
+    tables = np.zeros((3, SLICES, (1 << TABLE_BITS - 6) // 8), np.uint8)
+    dealt = counted.repartition(SLICES, "part").sortWithinPartitions("part")
     for row in dealt.mapInArrow(bits, "part long, bits binary").toLocalIterator():
         tables[:, row.part] |= np.frombuffer(row.bits, np.uint8).reshape(3, -1)
     return tables.reshape(3, -1)

@@ -91,3 +91,19 @@ def test_odd_rows(spark):
     assert found[15, 5000][2:4] == (4999, 1)
     assert found[8, 0][1:4] == (0, 0, 0)
     assert _found(empty(spark)) == []
+
+
+def test_counted_anchors_are_small():
+    """Half a million anchors, some twice with equal and some with different slices, take under 8 bytes each on their way."""
+    draw = np.random.default_rng(5)
+    places = draw.choice(1 << repeated_spans.TABLE_BITS, 500_000, replace=False).astype(np.int32)
+    hashes = draw.integers(0, 1 << 32, len(places), np.uint32)
+    sent = [dict(repeated_spans.packed_anchors(places, hashes))]
+    assert sum(map(len, sent[0].values())) < 8 * len(places)
+    sent.append(dict(repeated_spans.packed_anchors(places[:2000], np.concatenate((hashes[:1000], ~hashes[1000:2000])))))
+    size = 1 << repeated_spans.TABLE_BITS - 6
+    for part in (0, 17, repeated_spans.SLICES - 1):
+        repeated, varied, crowded = repeated_spans.anchor_bits(s[part] for s in sent if part in s)
+        assert set(np.flatnonzero(repeated)) == {p % size for p in places[:2000].tolist() if p // size == part}
+        assert set(np.flatnonzero(varied)) == {p % size for p in places[1000:2000].tolist() if p // size == part}
+        assert not crowded.any()
