@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -30,6 +31,10 @@ from .texts import BATCH_ROWS, forget_oldest, map_texts, shared_file
 
 #: The split pattern of byte-level tokenizers: contractions, letters, digits, other marks, white space.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for ASCII texts, which need no tables of Unicode; it takes half the time.
+ASCII_PRE_TOKEN = re.compile(r" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+#: Byte-level vocabularies write control characters and the space as letters, other ASCII characters as they are.
+BYTE_LETTERS = {b: chr(256 + n) for n, b in enumerate([*range(33), 127])}
 #: Frequent pre-tokens in the shared table.
 TABLE_SIZE = 32_768
 #: Frequent pre-tokens that one task reports.
@@ -53,19 +58,26 @@ def splitter(vocabulary: str) -> Callable[[str], tuple[list[str], int]]:
     between = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
     def split(text: str) -> tuple[list[str], int]:
+        pre_tokens = (ASCII_PRE_TOKEN if text.isascii() else PRE_TOKEN).findall
         if not between.search(text):
-            return PRE_TOKEN.findall(text), 0
+            return pre_tokens(text), 0
         parts = between.split(text)
-        return [p for part in parts for p in PRE_TOKEN.findall(part)], len(parts) - 1
+        return [p for part in parts for p in pre_tokens(part)], len(parts) - 1
 
     return split
 
 
 def token_lengths(tokenizer: Tokenizer, pre_tokens: list[str]) -> dict[str, int]:
-    """The number of tokens of each pre-token, or ``UNSURE``."""
-    encoded = tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)
-    unsure = lambda p: not p.isascii() and any(unicodedata.category(c) == "Cn" for c in p)
-    return {p: UNSURE if unsure(p) else len(e.ids) for p, e in zip(pre_tokens, encoded)}
+    """The number of tokens of each pre-token, or ``UNSURE``.
+
+    ASCII pre-tokens go straight to the tokenizer's model, as there is nothing left to normalise or split.
+    """
+    tokens = tokenizer.model.tokenize
+    lengths = {p: len(tokens(p.translate(BYTE_LETTERS))) for p in pre_tokens if p.isascii()}
+    others = [p for p in pre_tokens if not p.isascii()]
+    unsure = lambda p: any(unicodedata.category(c) == "Cn" for c in p)
+    encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+    return lengths | {p: UNSURE if unsure(p) else len(e) for p, e in zip(others, encoded)}
 
 
 @lru_cache(2)

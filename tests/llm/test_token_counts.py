@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from rows import documents, empty
 from tokenizers import Tokenizer
@@ -31,6 +32,18 @@ def test_characters_on_which_versions_of_unicode_differ(spark):
     assert sorted((r.doc_id, r.n_tokens) for r in found.collect()) == want
 
 
+def test_ascii_texts_split_and_count_like_all_others():
+    """Every ASCII character, with those that decide where a pre-token ends coming up more often. The texts are made up."""
+    tokenizer, rng = Tokenizer.from_file(VOCABULARY), random.Random(4)
+    often = "  \n\t\r''stdmrevl"
+    texts = ["".join(rng.choices([*map(chr, range(128)), *often * 5], k=rng.randrange(40))) for _ in range(5000)]
+    parts = [token_counts.ASCII_PRE_TOKEN.findall(t) for t in texts]
+    assert parts == [token_counts.PRE_TOKEN.findall(t) for t in texts]
+    pre_tokens = sorted(set().union(*parts))
+    want = [len(e.ids) for e in tokenizer.encode_batch(pre_tokens, add_special_tokens=False)]
+    assert token_counts.token_lengths(tokenizer, pre_tokens) == dict(zip(pre_tokens, want))
+
+
 def test_frequent_table_is_bounded_and_ordered(spark):
     top = token_counts.frequent_pre_tokens(documents(spark), VOCABULARY, most=2).collect()
     assert [r.pre_token for r in top] == [" word", "word"] or top[0].pre_token == " word"
