op7_simhash: send each fingerprint 9 times instead of 64

Symptom: the search for near duplicates shuffled 44 MB for 51,282 documents and 283 MB for five times as many, so its shuffle grew faster than the documents.
Evidence: nine tenths of the shuffle were signatures: a fingerprint has 64, each with one bit left out, and every one was sent as a row of its own. Smaller blocks in a larger run also compressed less well.
Fix: signatures that leave out a bit of the same third of a segment have the segment's other bits in common. A fingerprint is now sent once for each third, and the task that gets it makes the same signatures as before. Links and components stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 513 -> 381 s, shuffle 0.45 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 187 -> 187 MB; at 6 GB of input CPU 2658 -> 1807 s, shuffle 4.59 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 6.17 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 212 -> 212 MB; with hot keys, at 0.6 GB of input CPU 590 -> 556 s, shuffle 0.38 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 179 -> 174 MB.

@@ -7,9 +7,11 @@ differ in at most ``max_bits`` bits.
 Search: the 64 bits are cut into so few segments that two linked fingerprints
 differ by at most one bit in one of them (three segments for four bits). Every
 fingerprint is indexed under each segment with one bit left out, once for each
-bit; such a pair then has an equal signature. Equal signatures meet by a shuffle
-on the signature, and the pairs are verified on all 64 bits. Copies share a
-fingerprint, so only distinct fingerprints are indexed. Within a signature the
+bit; such a pair then has an equal signature. Signatures that leave out different
+bits of one third of a segment have its other two thirds in common. A fingerprint
+is therefore sent once for each third, dealt by the other two, and the task that
+gets it makes the signatures. The pairs are verified on all 64 bits. Copies share
+a fingerprint, so only distinct fingerprints are indexed. Within a signature the
 verified links are reduced to what keeps its members connected, so a large group
 of near copies gives links in proportion to its size, not to its square.
 """
@@ -29,8 +31,8 @@ from .texts import arrow_rows, map_texts, written
 
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
-#: Signature rows that a task gathers before it looks for links; larger groups are gathered whole.
-ROWS_AT_ONCE = 1 << 20
+#: Fingerprints that a task gathers before it looks for links; larger groups are gathered whole.
+ROWS_AT_ONCE = 1 << 19
 #: Up to this many members, all pairs of a signature are compared directly.
 SMALL_GROUP = 16
 
@@ -73,15 +75,24 @@ def _segments(max_bits: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
-def _signatures(nodes: DataFrame, max_bits: int) -> DataFrame:
-    """``signature, fingerprint``: every segment of every fingerprint with each of its bits left out."""
-    made = []
+def _thirds(max_bits: int) -> list[tuple[int, int, int]]:
+    """First bit and width of each third of each segment, and the mask of the segment's other bits."""
+    found = []
     for first, width in _segments(max_bits):
-        part = F.shiftrightunsigned("fingerprint", first).bitwiseAND(F.lit((1 << width) - 1).cast("long"))
-        for bit in range(width):
-            rest = part.bitwiseAND(F.lit(~(1 << bit)).cast("long"))
-            made.append(F.struct(F.lit(first + bit).alias("bit"), rest.alias("rest")))
-    return nodes.select("fingerprint", F.explode(F.array(*made)).alias("s")).select("s.bit", "s.rest", "fingerprint")
+        edges = [first + width * i // 3 for i in range(4)]
+        for a, b in zip(edges, edges[1:]):
+            found.append((a, b - a, (1 << first + width) - (1 << first) - (1 << b) + (1 << a)))
+    return found
+
+
+def _dealt(nodes: DataFrame, max_bits: int) -> DataFrame:
+    """``third, rest, fingerprint``: every fingerprint once for each third of a segment, with the segment's other bits."""
+    signed = lambda mask: F.lit(mask - (mask >> 63 << 64)).cast("long")
+    made = [
+        F.struct(F.lit(i).alias("third"), F.col("fingerprint").bitwiseAND(signed(mask)).alias("rest"))
+        for i, (_, _, mask) in enumerate(_thirds(max_bits))
+    ]
+    return nodes.select("fingerprint", F.explode(F.array(*made)).alias("s")).select("s.third", "s.rest", "fingerprint")
 
 
 def _connect(members: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -128,7 +139,7 @@ def _links_within(key: np.ndarray, value: np.ndarray, max_bits: int) -> tuple[np
     links = []
     for a, n in zip(starts[large], sizes[large]):
         links += _connect(value[a : a + n], max_bits)
-    small = np.repeat(~large, sizes)
+    small = np.repeat(~large & (sizes > 1), sizes)
     key, value = key[small], value[small]
     for gap in range(1, SMALL_GROUP):
         near = (key[gap:] == key[:-gap]) & (np.bitwise_count(value[gap:] ^ value[:-gap]) <= max_bits)
@@ -137,28 +148,38 @@ def _links_within(key: np.ndarray, value: np.ndarray, max_bits: int) -> tuple[np
 
 
 def _link_task(max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between fingerprints with an equal signature, from the sorted rows of ``_dealt``."""
+    first, width = (np.array([t[i] for t in _thirds(max_bits)], np.uint64) for i in (0, 1))
+
+    def links(third: np.ndarray, rest: np.ndarray, value: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """One signature at a time: the number of the row's group and the bits of its third, without one of them."""
+        group = np.cumsum((np.diff(third, prepend=third[:1]) != 0) | (np.diff(rest, prepend=rest[:1]) != 0), dtype=np.uint64)
+        value, width_of = value.view(np.uint64), width[third]
+        whole = group << np.uint64(32) | value >> first[third] & (np.uint64(1) << width_of) - np.uint64(1)
+        for bit in range(int(width.max())):
+            has = width_of > bit
+            signature = whole[has] & ~np.uint64(1 << bit)
+            order = np.argsort(signature)
+            a, b = _links_within(signature[order], value[has][order], max_bits)
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["src", "dst"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[list[np.ndarray]] = []
         rows = 0
-
-        def links(key: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
-            a, b = _links_within(key, value, max_bits)
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["src", "dst"])
-
         for batch in batches:
-            bit, rest, value = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            held.append((rest.astype(np.int64) << 6 | bit, value.view(np.uint64)))
-            rows += len(value)
+            held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            rows += batch.num_rows
             if rows < ROWS_AT_ONCE:
                 continue
-            key, value = (np.concatenate(x) for x in zip(*held))
-            last = int(np.flatnonzero(key != key[-1])[-1]) + 1 if key[0] != key[-1] else 0
+            third, rest, value = (np.concatenate(x) for x in zip(*held))
+            others = np.flatnonzero((third != third[-1]) | (rest != rest[-1]))
+            last = int(others[-1]) + 1 if len(others) else 0
             if last:
-                yield links(key[:last], value[:last])
-            held = [(key[last:], value[last:])]
+                yield from links(third[:last], rest[:last], value[:last])
+            held = [[third[last:], rest[last:], value[last:]]]
             rows = 0  # a group larger than the bound is looked at again after as many new rows
         if held:
-            yield links(*(np.concatenate(x) for x in zip(*held)))
+            yield from links(*(np.concatenate(x) for x in zip(*held)))
 
     return run
 
@@ -178,12 +199,12 @@ def near_duplicates(
     rows = written(fingerprints(docs, id_col, text_col, words), "fingerprints")
     nodes = rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
     spark = docs.sparkSession
-    # Each fingerprint becomes 64 rows, so the few bytes that they have are dealt to many tasks first.
-    spread = nodes.select("fingerprint").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Each fingerprint gets 64 signatures, so the few bytes that they have are dealt to many tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = (
-        _signatures(spread, max_bits)
-        .repartition("bit", "rest")
-        .sortWithinPartitions("bit", "rest", "fingerprint")
+        _dealt(nodes.select("fingerprint").repartition(tasks), max_bits)
+        .repartition(tasks, "third", "rest")
+        .sortWithinPartitions("third", "rest")
         .mapInArrow(_link_task(max_bits), "src long, dst long")
     )
     with arrow_rows(spark, 65_536):  # the links are worked out within

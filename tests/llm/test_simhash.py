@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from rows import documents, empty
 
@@ -76,6 +77,22 @@ def test_signature_search_finds_every_link(spark, monkeypatch):
     assert found == _plain_components(list(enumerate(values)), 4)
 
 
+def test_a_fingerprint_is_sent_nine_times_for_its_64_signatures(spark, monkeypatch):
+    """Pairs that differ in up to four bits, the sign among them, meet in some task however its rows are cut into batches."""
+    rng = random.Random(2)
+    values = [rng.getrandbits(64) for _ in range(200)]
+    pairs = {(v, v ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4)))) for v in values} | {(5, 5 ^ 1 << 63)}
+    signed = lambda v: v - (v >> 63 << 64)
+    nodes = spark.createDataFrame([(signed(v),) for v in sorted({v for p in pairs for v in p})], "fingerprint long")
+    rows = simhash._dealt(nodes, 4).orderBy("third", "rest").toPandas()
+    assert len(rows) == 9 * nodes.count()
+    for at_once in (1, 50, 1 << 19):
+        monkeypatch.setattr(simhash, "ROWS_AT_ONCE", at_once)
+        batches = pa.Table.from_pandas(rows, preserve_index=False).to_batches(max_chunksize=7)
+        found = {frozenset(x) for b in simhash._link_task(4)(iter(batches)) for x in zip(*(c.to_pylist() for c in b.columns))}
+        assert found == {frozenset(map(signed, p)) for p in pairs}
+
+
 def test_one_row_of_each_component_stays(spark):
     """Of an id's different texts, only those go that resemble a row before them."""
     docs = documents(spark)
